@@ -63,19 +63,28 @@ def unescape_literal(lex: Column) -> Column:
     return F.when(F.instr(lex, "\\") == 0, lex).otherwise(decoded)
 
 
-def parse_statement(line: Column) -> Column:
-    """Parse one line into a struct of the six triple columns, or NULL.
+def statement_terms(line: Column) -> Column:
+    """The seven raw term slots of a valid statement as an array, else NULL.
+
+    Slots: subject, predicate, object IRI, object blank node, ``^^<datatype>``,
+    ``@language``, quoted literal (delimiters kept, empty when absent).
+    Materialize this array in its own projection and read fields from it with
+    :func:`terms_to_triple`: Spark then runs the regular expression once per
+    line instead of once per field.
+    """
+    rewritten = F.regexp_replace(line, STATEMENT_PATTERN, _REPLACEMENT)
+    return F.when(rewritten != line, F.split(F.substring(rewritten, 2, 1 << 30), _SEP, 7))
+
+
+def terms_to_triple(terms: Column) -> Column:
+    """A struct of the six triple columns from :func:`statement_terms`.
 
     Fields: ``subject`` and ``predicate`` (IRIs without brackets, blank nodes
     as ``_:label``), ``object`` (IRI, ``_:label`` or decoded lexical form),
     ``object_kind`` (``iri``, ``bnode`` or ``literal``), ``datatype`` and
     ``lang`` (as written, else NULL).
     """
-    rewritten = F.regexp_replace(line, STATEMENT_PATTERN, _REPLACEMENT)
-    matched = rewritten != line
-    parts = F.split(F.substring(rewritten, 2, 1 << 30), _SEP, 7)
-    subj, pred, o_iri, o_bnode, dtype, lang, lit = (F.get(parts, i) for i in range(7))
-
+    subj, pred, o_iri, o_bnode, dtype, lang, lit = (F.get(terms, i) for i in range(7))
     subject = F.when(subj.startswith("<"), _between(subj, 1, 1)).otherwise(subj)
     kind = F.when(F.length(o_iri) > 0, F.lit("iri")).when(F.length(o_bnode) > 0, F.lit("bnode")).otherwise(F.lit("literal"))
     obj = (
@@ -83,7 +92,7 @@ def parse_statement(line: Column) -> Column:
         .when(F.length(o_bnode) > 0, o_bnode)
         .otherwise(unescape_literal(_between(lit, 1, 1)))
     )
-    triple = F.struct(
+    return F.struct(
         subject.alias("subject"),
         _between(pred, 1, 1).alias("predicate"),
         obj.alias("object"),
@@ -91,7 +100,16 @@ def parse_statement(line: Column) -> Column:
         F.when(F.length(dtype) > 0, _between(dtype, 3, 1)).alias("datatype"),
         F.when(F.length(lang) > 0, _between(lang, 1, 0)).alias("lang"),
     )
-    return F.when(matched, triple)
+
+
+def parse_statement(line: Column) -> Column:
+    """Parse one line into the struct of :func:`terms_to_triple`, or NULL.
+
+    Convenient for small inputs; bulk parsing should stage
+    :func:`statement_terms` first (see ``sources.ntriples.parse_lines``).
+    """
+    terms = statement_terms(line)
+    return F.when(terms.isNotNull(), terms_to_triple(terms))
 
 
 def _between(c: Column, head: int, tail: int) -> Column:

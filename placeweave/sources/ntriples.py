@@ -2,8 +2,8 @@
 
 Graphs arrive either as text files or as tables of raw lines
 ``(file_name, line_no, line)``.  Both are parsed by the same column
-expression (:func:`placeweave.functions.ntriples.parse_statement`), so a
-graph is read once, in parallel, with no per-row Python.
+expressions (:mod:`placeweave.functions.ntriples`), so a graph is read once,
+in parallel, with no per-row Python.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeweave.functions.ntriples import format_statement, is_skippable, parse_statement
+from placeweave.functions.ntriples import format_statement, is_skippable, statement_terms, terms_to_triple
 from placeweave.session import table_path
 
 TRIPLE_COLUMNS = ["subject", "predicate", "object", "object_kind", "datatype", "lang"]
@@ -19,9 +19,19 @@ LINE_COLUMNS = ["file_name", "line_no"]
 GRAPH_TABLES = ["category_terms", "poi_graph", "review_graph", "osm_graph", "visit_graph"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when it arrives in fewer
+    partitions than that (a small file in one row group); large inputs
+    already split into many tasks and pass through without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Raw lines of graph table ``name`` stored as Parquet in ``folder``."""
-    return spark.read.parquet(table_path(folder, name)).select("file_name", "line_no", "line")
+    return spread(spark.read.parquet(table_path(folder, name)).select("file_name", "line_no", "line"))
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -41,19 +51,21 @@ def parse_lines(lines: DataFrame, strict: bool = False, line_col: str = "line")
     """Parse raw lines into triples, keeping every other column.
 
     Invalid lines are skipped.  With ``strict=True`` the job fails on the
-    first line that is neither a statement nor blank or a comment.
+    first line that is neither a statement nor blank or a comment.  The term
+    array is staged in its own projection so each line is matched once; the
+    triple fields are then read from it by a generator, which also drops the
+    invalid lines without a second match.
     """
-    parsed = lines.withColumn("_t", parse_statement(F.col(line_col)))
+    keep = [c for c in lines.columns if c != line_col]
+    terms = F.col("_terms")
     if strict:
-        bad = F.col("_t").isNull() & ~is_skippable(F.col(line_col))
-        parsed = parsed.withColumn(
-            "_t",
-            F.when(bad, F.raise_error(F.concat(F.lit("malformed N-Triples line: "), F.col(line_col)))).otherwise(
-                F.col("_t")
-            ),
+        bad = terms.isNull() & ~is_skippable(F.col(line_col))
+        terms = F.when(bad, F.raise_error(F.concat(F.lit("malformed N-Triples line: "), F.col(line_col)))).otherwise(
+            terms
         )
-    keep = [c for c in lines.columns if c != line_col]
-    return parsed.filter(F.col("_t").isNotNull()).select(*keep, *[F.col("_t")[c].alias(c) for c in TRIPLE_COLUMNS])
+    staged = lines.select(*keep, line_col, statement_terms(F.col(line_col)).alias("_terms"))
+    triple = F.when(terms.isNotNull(), terms_to_triple(terms))
+    return staged.select(*keep, F.inline(F.array(triple))).filter(F.col("subject").isNotNull())
 
 
 def scan_graph(spark: SparkSession, folder: str, name: str, strict: bool = False) -> DataFrame:
@@ -102,13 +114,16 @@ def scan_directory(lines: DataFrame) -> DataFrame:
 
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``status`` (``valid``, ``skipped`` or ``invalid``) and the parsed
-    triple ``_t`` to raw lines."""
-    t = parse_statement(F.col(line_col))
-    return lines.withColumn("_t", t).withColumn(
-        "status",
-        F.when(F.col("_t").isNotNull(), F.lit("valid"))
+    triple ``_t`` (NULL unless valid) to raw lines."""
+    staged = lines.withColumn("_terms", statement_terms(F.col(line_col)))
+    terms = F.col("_terms")
+    return staged.select(
+        *lines.columns,
+        F.when(terms.isNotNull(), terms_to_triple(terms)).alias("_t"),
+        F.when(terms.isNotNull(), F.lit("valid"))
         .when(is_skippable(F.col(line_col)), F.lit("skipped"))
-        .otherwise(F.lit("invalid")),
+        .otherwise(F.lit("invalid"))
+        .alias("status"),
     )
 
 
