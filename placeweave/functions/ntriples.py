@@ -63,17 +63,29 @@ def unescape_literal(lex: Column) -> Column:
     return F.when(F.instr(lex, "\\") == 0, lex).otherwise(decoded)
 
 
+def rewrite_statement(line: Column) -> Column:
+    """The line with its seven term slots joined by a control character,
+    behind a marker; a line that is not a statement comes back unchanged."""
+    return F.regexp_replace(line, STATEMENT_PATTERN, _REPLACEMENT)
+
+
+def split_terms(rewritten: Column, line: Column) -> Column:
+    """The seven term slots from :func:`rewrite_statement`, or NULL when the
+    line did not match (a matching line always changes: it gains the
+    marker)."""
+    return F.when(rewritten != line, F.split(F.substring(rewritten, 2, 1 << 30), _SEP, 7))
+
+
 def statement_terms(line: Column) -> Column:
     """The seven raw term slots of a valid statement as an array, else NULL.
 
     Slots: subject, predicate, object IRI, object blank node, ``^^<datatype>``,
-    ``@language``, quoted literal (delimiters kept, empty when absent).
-    Materialize this array in its own projection and read fields from it with
-    :func:`terms_to_triple`: Spark then runs the regular expression once per
-    line instead of once per field.
+    ``@language``, quoted literal (delimiters kept, empty when absent).  For
+    bulk parsing, stage :func:`rewrite_statement` in its own projection and
+    then apply :func:`split_terms` and :func:`terms_to_triple` to attributes:
+    Spark then matches each line once instead of once per use.
     """
-    rewritten = F.regexp_replace(line, STATEMENT_PATTERN, _REPLACEMENT)
-    return F.when(rewritten != line, F.split(F.substring(rewritten, 2, 1 << 30), _SEP, 7))
+    return split_terms(rewrite_statement(line), line)
 
 
 def terms_to_triple(terms: Column) -> Column:

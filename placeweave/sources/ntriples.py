@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeweave.functions.ntriples import format_statement, is_skippable, statement_terms, terms_to_triple
+from placeweave.functions.ntriples import format_statement, is_skippable, rewrite_statement, split_terms, terms_to_triple
 from placeweave.session import table_path
 
 TRIPLE_COLUMNS = ["subject", "predicate", "object", "object_kind", "datatype", "lang"]
@@ -63,7 +63,8 @@ def parse_lines(lines: DataFrame, strict: bool = False, line_col: str = "line")
         terms = F.when(bad, F.raise_error(F.concat(F.lit("malformed N-Triples line: "), F.col(line_col)))).otherwise(
             terms
         )
-    staged = lines.select(*keep, line_col, statement_terms(F.col(line_col)).alias("_terms"))
+    rewritten = lines.select(*keep, line_col, rewrite_statement(F.col(line_col)).alias("_rw"))
+    staged = rewritten.select(*keep, line_col, split_terms(F.col("_rw"), F.col(line_col)).alias("_terms"))
     triple = F.when(terms.isNotNull(), terms_to_triple(terms))
     return staged.select(*keep, F.inline(F.array(triple))).filter(F.col("subject").isNotNull())
 
@@ -115,7 +116,8 @@ def scan_directory(lines: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``status`` (``valid``, ``skipped`` or ``invalid``) and the parsed
     triple ``_t`` (NULL unless valid) to raw lines."""
-    staged = lines.withColumn("_terms", statement_terms(F.col(line_col)))
+    rewritten = lines.withColumn("_rw", rewrite_statement(F.col(line_col)))
+    staged = rewritten.withColumn("_terms", split_terms(F.col("_rw"), F.col(line_col))).drop("_rw")
     terms = F.col("_terms")
     return staged.select(
         *lines.columns,
