@@ -207,25 +207,25 @@ def top_stay_points(points: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-def stay_point_clusters(
-    points: DataFrame,
-    clustered: DataFrame,
-    half_width: float = 0.05,
-    keys: Sequence[str] = tuple(STAY_KEY),
-) -> DataFrame:
-    """``(*keys, r_lat, r_lon, cluster_id)`` for every stay point and every
-    cluster with a POI in the box around it.
+def rounded_centres(points: DataFrame) -> DataFrame:
+    """Stay points with their centre rounded half-up to 3 decimals (on the
+    shortest decimal form of the double): ``r_lat``, ``r_lon``."""
+    return points.withColumn("r_lat", F.round("lat", 3)).withColumn("r_lon", F.round("lon", 3))
+
+
+def centre_clusters(centres: DataFrame, clustered: DataFrame, half_width: float = 0.05) -> DataFrame:
+    """``(r_lat, r_lon, cluster_id)`` for distinct rounded centres and the
+    clusters with a POI in the box ``r_lat - w <= latitude < r_lat + w``,
+    ``r_lon - w < longitude < r_lon + w``.
 
-    The stay point is rounded half-up to 3 decimals (``r_lat``, ``r_lon``);
-    a POI is in the box if ``r_lat - w <= latitude < r_lat + w`` and
-    ``r_lon - w < longitude < r_lon + w``.  POIs shrink to distinct
-    (cluster, position) rows, and the box test runs as an equi-join on grid
-    cells of the box's size followed by the exact comparison.
+    Both sides shrink before the join: centres to distinct rounded points
+    (many stay points share one), POIs to distinct (cluster, position).  The
+    box test is an equi-join on grid cells of the box's size followed by the
+    exact comparison.
     """
-    keys = list(keys)
     w = float(half_width)
     size = 2 * w
-    sp = points.select(*keys, F.round("lat", 3).alias("r_lat"), F.round("lon", 3).alias("r_lon"))
+    sp = centres.select("r_lat", "r_lon").distinct()
     sp = sp.withColumn(
         "_lat_cell", F.explode(F.sequence(cell(F.col("r_lat") - F.lit(w), size), cell(F.col("r_lat") + F.lit(w), size)))
     ).withColumn(
@@ -243,24 +243,41 @@ def stay_point_clusters(
         & (F.col("p_lon") > F.col("r_lon") - F.lit(w))
         & (F.col("p_lon") < F.col("r_lon") + F.lit(w))
     )
-    return sp.join(places, ["_lat_cell", "_lon_cell"]).filter(inside).select(*keys, "r_lat", "r_lon", "cluster_id").distinct()
+    return sp.join(places, ["_lat_cell", "_lon_cell"]).filter(inside).select("r_lat", "r_lon", "cluster_id").distinct()
+
+
+def stay_point_clusters(
+    points: DataFrame,
+    clustered: DataFrame,
+    half_width: float = 0.05,
+    keys: Sequence[str] = tuple(STAY_KEY),
+) -> DataFrame:
+    """``(*keys, r_lat, r_lon, cluster_id)`` for every stay point and every
+    cluster with a POI in the box around its rounded centre (see
+    :func:`centre_clusters`)."""
+    keys = list(keys)
+    centres = rounded_centres(points).select(*keys, "r_lat", "r_lon")
+    matched = centre_clusters(centres, clustered, half_width)
+    return centres.join(matched, ["r_lat", "r_lon"]).select(*keys, "r_lat", "r_lon", "cluster_id")
 
 
 def site_verdicts(
     points: DataFrame,
-    matches: DataFrame,
     clustered: DataFrame,
     pattern: str,
     min_rating: float = 3.0,
+    half_width: float = 0.05,
     keys: Sequence[str] = tuple(STAY_KEY),
     categories: Column | None = None,
 ) -> DataFrame:
     """One verdict per stay point: ``no_data`` without a matched cluster,
     ``bad`` if a competitor (a POI of a matched cluster whose category matches
-    ``pattern``) is rated strictly above ``min_rating``, else ``good``.
+    ``pattern``) is rated strictly above ``min_rating``, else ``good``; with
+    ``n_clusters`` and ``n_competitors``.
 
-    Competitors are summarised per cluster first (count, best rating), so the
-    per-stay-point step joins one row per matched cluster.
+    Competitors are summarised per cluster (count, best rating) and matches
+    per distinct rounded centre, so the per-stay-point step is one join on
+    the centre.
     """
     keys = list(keys)
     cats = categories if categories is not None else F.col("categories.categories")
@@ -268,16 +285,18 @@ def site_verdicts(
     per_cluster = rivals.groupBy("cluster_id").agg(
         F.count_distinct("poi_id").alias("_n"), F.max("review").alias("_best")
     )
-    per_point = (
-        matches.join(per_cluster, "cluster_id", "left")
-        .groupBy(*keys)
+    centres = rounded_centres(points)
+    matched = centre_clusters(centres.select("r_lat", "r_lon"), clustered, half_width)
+    per_centre = (
+        matched.join(per_cluster, "cluster_id", "left")
+        .groupBy("r_lat", "r_lon")
         .agg(
             F.count(F.lit(1)).alias("n_clusters"),
             F.coalesce(F.sum("_n"), F.lit(0)).alias("n_competitors"),
             F.max("_best").alias("_best"),
         )
     )
-    out = points.join(per_point, keys, "left")
+    out = centres.join(per_centre, ["r_lat", "r_lon"], "left")
     n_clusters = F.coalesce(F.col("n_clusters"), F.lit(0)).cast("long")
     verdict = (
         F.when(n_clusters == 0, F.lit("no_data"))

@@ -84,3 +84,11 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of a Parquet input table ``name`` inside ``folder``."""
     return os.path.join(folder, f"{name}.parquet")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it with
+    its lineage cut, so later steps reuse it instead of recomputing it and a
+    lost executor does not replay the whole plan."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -157,5 +157,5 @@ def test_stay_point_box_and_verdict(spark):
     )
     matches = mob.stay_point_clusters(points, clustered)
     assert sorted((r.cluster_id, r.r_lat, r.r_lon) for r in matches.collect()) == [(1, 48.206, 16.306), (3, 48.206, 16.306)]
-    verdicts = {r.lat1: (r.n_clusters, r.n_competitors, r.verdict) for r in mob.site_verdicts(points, matches, clustered, "Indian Resturant").collect()}
+    verdicts = {r.lat1: (r.n_clusters, r.n_competitors, r.verdict) for r in mob.site_verdicts(points, clustered, "Indian Resturant").collect()}
     assert verdicts == {48.2: (2, 1, "bad"), 10.0: (0, 0, "no_data")}
