@@ -58,7 +58,13 @@ def cell(value: Column, size_deg: float) -> Column:
     return F.floor(value / F.lit(size_deg)).cast("long")
 
 
-def lon_cell(lon: Column, size_deg: float) -> Column:
-    """Longitude cell of ``lon`` normalised to [-180, 180)."""
-    normalised = F.pmod(lon + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
-    return cell(normalised, size_deg)
+def lon_cell_width(min_width_deg: float) -> float:
+    """The smallest width of at least ``min_width_deg`` that divides 360
+    degrees, so that the antimeridian is a cell boundary."""
+    return 360.0 / max(1, math.floor(360.0 / min_width_deg))
+
+
+def lon_cell(lon: Column, width_deg: float) -> Column:
+    """Longitude cell of ``lon`` for cells of ``width_deg`` (a divisor of
+    360, see :func:`lon_cell_width`), counted from -180 and wrapping."""
+    return F.floor(F.pmod(lon + F.lit(180.0), F.lit(360.0)) / F.lit(width_deg)).cast("long")
