@@ -142,6 +142,20 @@ def poi_enrich(categories: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def poi_lookup_join(coords: DataFrame, enriched: DataFrame, broadcast_max_rows: int | None = None) -> DataFrame:
+    """Attach coordinates to POI records: ``(poi_id, lon, lat, categories,
+    review)`` for ids present in both.
+
+    With ``broadcast_max_rows`` the smaller side is broadcast when a count
+    proves it holds at most that many rows (a map-side join with no
+    shuffle of the large side); otherwise Spark's size-checked planning
+    decides, falling back to a shuffle join.
+    """
+    if broadcast_max_rows is not None and enriched.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows:
+        enriched = F.broadcast(enriched)
+    return coords.join(enriched, "poi_id").select("poi_id", "lon", "lat", "categories", "review")
+
+
 def build_pois(
     base: DataFrame,
     terms: DataFrame,
@@ -170,8 +184,7 @@ def build_pois(
             raise ValueError("enrich=True needs the review graph")
     if not use_reviews:
         return poi_assemble(coords, categories)
-    enriched = poi_enrich(categories, profiles)
-    return coords.join(enriched, "poi_id").select("poi_id", "lon", "lat", "categories", "review")
+    return poi_lookup_join(coords, poi_enrich(categories, profiles))
 
 
 def osm_amenities(triples: DataFrame, vocabulary: Vocabulary = DEFAULT) -> DataFrame:

@@ -118,3 +118,16 @@ def test_pic_matches_spark_on_connected_graph(spark):
     for r in cl.pic_assign(df, k=2, max_iter=5).collect():
         ours.setdefault(r.cluster_id, set()).add(r.poi_id)
     assert sorted(map(sorted, spark_groups.values())) == sorted(map(sorted, ours.values()))
+
+
+def test_poi_lookup_join_with_and_without_broadcast(spark):
+    from placeweave.operators import pois
+
+    coords = spark.createDataFrame([(1, 16.0, 48.0), (2, 16.1, 48.1), (3, 16.2, 48.2)], "poi_id long, lon double, lat double")
+    enriched = spark.createDataFrame([(1, ["a"], 4.0), (3, ["b"], 2.0), (9, ["c"], 1.0)], "poi_id long, categories array<string>, review double")
+    want = [(1, 16.0, 48.0, ["a"], 4.0), (3, 16.2, 48.2, ["b"], 2.0)]
+    for bound in (None, 1, 10):
+        got = sorted(tuple(r) for r in pois.poi_lookup_join(coords, enriched, bound).collect())
+        assert got == want
+    plan = pois.poi_lookup_join(coords, enriched, 10)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan

@@ -159,3 +159,13 @@ def test_stay_point_box_and_verdict(spark):
     assert sorted((r.cluster_id, r.r_lat, r.r_lon) for r in matches.collect()) == [(1, 48.206, 16.306), (3, 48.206, 16.306)]
     verdicts = {r.lat1: (r.n_clusters, r.n_competitors, r.verdict) for r in mob.site_verdicts(points, clustered, "Indian Resturant").collect()}
     assert verdicts == {48.2: (2, 1, "bad"), 10.0: (0, 0, "no_data")}
+
+
+def test_stay_point_counts_without_pairs_equal_pair_counts(spark):
+    rows = random_visits(5, 400)
+    # Repeat some exact start and end times to exercise ties.
+    rows += [(f"t{i}", "u0", r[2], r[3], r[5], r[5]) for i, r in enumerate(rows[:20])]
+    df = spark.createDataFrame(rows, VISIT_SCHEMA)
+    want = sorted(tuple(r) for r in mob.stay_points(mob.visit_pairs(df), min_count=1).collect())
+    got = sorted(tuple(r) for r in mob.stay_point_counts(df, min_count=1).collect())
+    assert got == want
