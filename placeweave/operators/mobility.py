@@ -94,25 +94,19 @@ def _pair_conditions(d: DataFrame, max_m: float) -> DataFrame:
     )
 
 
-def visit_pairs(
-    visits: DataFrame, max_m: float = 1500.0, earth_radius_m: float = VISIT_EARTH_RADIUS_M
+def cross_visit_pairs(
+    first: DataFrame, second: DataFrame, max_m: float = 1500.0, earth_radius_m: float = VISIT_EARTH_RADIUS_M
 ) -> DataFrame:
-    """Every ordered pair of a user's visits ``a, b`` at different latitudes
-    where ``a`` ends strictly before ``b`` starts and the places lie at most
-    ``max_m`` metres apart.
-
-    The pairs are found by a grid join on (user, cell): a visit only meets
-    the same user's visits a few cells away, so a user with a long history
-    is split across cells and tasks instead of being paired all-to-all.
-    """
-    a = visits.select(
+    """Visit pairs with the earlier visit ``a`` from ``first`` and the later
+    visit ``b`` from ``second``, under the rules of :func:`visit_pairs`."""
+    a = first.select(
         F.col("visit_id").alias("visit_id1"),
         "user_key",
         F.col("lat").alias("lat1"),
         F.col("lon").alias("lon1"),
         F.col("end_ts").alias("end1"),
     )
-    b = visits.select(
+    b = second.select(
         F.col("visit_id").alias("visit_id2"),
         "user_key",
         F.col("lat").alias("lat2"),
@@ -137,6 +131,20 @@ def visit_pairs(
     )
 
 
+def visit_pairs(
+    visits: DataFrame, max_m: float = 1500.0, earth_radius_m: float = VISIT_EARTH_RADIUS_M
+) -> DataFrame:
+    """Every ordered pair of a user's visits ``a, b`` at different latitudes
+    where ``a`` ends strictly before ``b`` starts and the places lie at most
+    ``max_m`` metres apart.
+
+    The pairs are found by a grid join on (user, cell): a visit only meets
+    the same user's visits a few cells away, so a user with a long history
+    is split across cells and tasks instead of being paired all-to-all.
+    """
+    return cross_visit_pairs(visits, visits, max_m, earth_radius_m)
+
+
 def next_visits(visits: DataFrame, bucket: Column | None = None) -> DataFrame:
     """Each visit with the same user's next visit (``next`` struct, NULL for
     the last), in order of start, end, lat, lon and id.
