@@ -131,3 +131,18 @@ def test_poi_lookup_join_with_and_without_broadcast(spark):
         assert got == want
     plan = pois.poi_lookup_join(coords, enriched, 10)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_mds_from_a_distance_table(spark):
+    dist = spark.createDataFrame([(1, 2, 0.5), (1, 3, 1.0), (2, 3, 1.0)], "src long, dst long, distance double")
+    got = {r.poi_id: np.array(r.features) for r in enc.mds_from_distances(dist, dim=2).collect()}
+    assert sorted(got) == [1, 2, 3] and all(len(v) == 2 for v in got.values())
+    want = {(1, 2): 0.5, (1, 3): 1.0, (2, 3): 1.0}
+    for (i, j), d in want.items():
+        assert np.linalg.norm(got[i] - got[j]) == pytest.approx(d, abs=1e-9)
+
+
+def test_pic_from_a_similarity_table(spark):
+    sims = spark.createDataFrame([(1, 2, 1.0), (1, 3, 0.0), (2, 3, 0.0)], "src long, dst long, similarity double")
+    got = {r.poi_id: r.cluster_id for r in cl.pic_from_similarity(sims, k=2, max_iter=1).collect()}
+    assert got[1] == got[2] != got[3]
