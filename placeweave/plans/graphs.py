@@ -138,6 +138,10 @@ def stage_triples_to(spark: SparkSession, folder: str, root: str) -> tuple[str,
         F.when(~valid, F.col("line")).alias("line"),
         F.when(~valid, nt.invalid_reason(F.col("line"))).alias("reason"),
     )
+    # Rebalancing by the partition columns gives each folder a few
+    # right-sized files instead of one file per task and predicate; adaptive
+    # execution splits a hot predicate over several tasks.
+    out = out.hint("rebalance", "table", "graph", "predicate")
     out.write.mode("overwrite").partitionBy("table", "graph", "predicate").parquet(root)
     return f"{root}/table=staged", f"{root}/table=quarantine"
 
