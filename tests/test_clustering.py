@@ -146,3 +146,45 @@ def test_pic_from_a_similarity_table(spark):
     sims = spark.createDataFrame([(1, 2, 1.0), (1, 3, 0.0), (2, 3, 0.0)], "src long, dst long, similarity double")
     got = {r.poi_id: r.cluster_id for r in cl.pic_from_similarity(sims, k=2, max_iter=1).collect()}
     assert got[1] == got[2] != got[3]
+
+
+def brute_classical_mds(d, dim=2):
+    """Classical MDS with Cailliez's constant, written out directly."""
+    n = len(d)
+    j = np.eye(n) - np.ones((n, n)) / n
+    b1 = -0.5 * j @ (d**2) @ j
+    b2 = -0.5 * j @ d @ j
+    block = np.block([[np.zeros((n, n)), 2 * b1], [-np.eye(n), -4 * b2]])
+    eig = np.linalg.eigvals(block)
+    c = max(0.0, max(e.real for e in eig if abs(e.imag) < 1e-9))
+    dc = d + c * (1 - np.eye(n))
+    vals, vecs = np.linalg.eigh(-0.5 * j @ (dc**2) @ j)
+    top = np.argsort(vals)[::-1][:dim]
+    return vecs[:, top] * np.sqrt(np.maximum(vals[top], 0))
+
+
+def test_mds_encode_equals_classical_mds_on_distinct_sets(spark):
+    sets = [["a", "b"], ["b", "c"], ["c"], ["a", "d", "e"], ["e"], ["b", "d"]]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(sets)], POI_SCHEMA)
+    n = len(sets)
+    d = np.zeros((n, n))
+    for i, j in itertools.product(range(n), range(n)):
+        if i != j:
+            a, b = set(sets[i]), set(sets[j])
+            d[i, j] = 1 - len(a & b) / len(a | b)
+    want = brute_classical_mds(d)
+    got = {r.poi_id: np.array(r.features) for r in enc.mds_encode(df, dim=2, landmarks=16).collect()}
+    for i, j in itertools.combinations(range(n), 2):
+        assert np.linalg.norm(got[i] - got[j]) == pytest.approx(np.linalg.norm(want[i] - want[j]), abs=1e-6)
+
+
+def test_compare_clusterings_laws(spark):
+    import os
+
+    from placeweave.plans import clustering_jobs
+
+    report = clustering_jobs.compare_clusterings(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).collect()
+    assert sorted(r.algorithm for r in report) == sorted(clustering_jobs.ALGORITHMS)
+    for r in report:
+        assert 0 <= r.purity <= 1 and 0 <= r.nmi <= 1 + 1e-12 and 0 <= r.ri <= 1
+        assert r.f_score is None or 0 <= r.f_score <= 1
