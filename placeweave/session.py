@@ -44,11 +44,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     system temporary directory is created and registered; otherwise a
     ``RuntimeError`` asks for the setting.
     """
-    sc = spark.sparkContext
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect: the server reads spark.checkpoint.dir itself.
+        if conf_dir:
+            return conf_dir
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     current = sc.getCheckpointDir()
     if current:
         return current
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return sc.getCheckpointDir() or conf_dir

@@ -23,10 +23,13 @@ def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the session's cores when it arrives in fewer
     partitions than that (a small file in one row group); large inputs
     already split into many tasks and pass through without a shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) keep the input as is.
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
