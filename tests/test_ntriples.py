@@ -104,3 +104,20 @@ def test_one_regex_match_per_line(spark):
     # the escape decoding inside literals.
     assert plan.count("regexp_replace(line#") == 1
     assert "PythonUDF" not in plan
+
+
+def test_directory_of_text_files(spark, tmp_path):
+    folder = tmp_path / "graph"
+    folder.mkdir()
+    triple = "<http://a/s> <http://a/p> <http://a/o> .\n"
+    (folder / "part-1.nt").write_text(triple + "_:b <http://a/p> \"x\" .\n")
+    (folder / "part-2.nt").write_text("_:b <http://a/p> \"x\" .\n# comment\n<http://a/s> <http://a\n")
+    # Marker and checksum files, some of which Spark itself does not hide.
+    (folder / "_SUCCESS").write_text("")
+    (folder / ".part-1.nt.crc").write_text("crc")
+    (folder / "b.crc").write_text(triple)
+    (folder / "xSUCCESS.nt").write_text(triple)
+    got = nt.scan_directory(nt.read_text_lines(spark, str(folder))).collect()
+    assert len(got) == 3
+    assert sorted(r.object_kind for r in got) == ["iri", "literal", "literal"]
+    assert len({r.subject for r in got if r.object_kind == "literal"}) == 2
