@@ -4,6 +4,8 @@ import math
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from placeweave.functions.geo import EARTH_RADIUS_M
 from placeweave.operators import spatial
@@ -72,3 +74,27 @@ def test_no_cartesian_product_in_plan(spark):
     pdf = spark.createDataFrame([(1, 10.0, 10.0, "a")], "poi_id long, lat double, lon double, amenity string")
     plan = spatial.radius_join(sites, pdf, 200.0)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    lat=st.floats(-90, 90),
+    lon=st.floats(-180, 180, exclude_max=True),
+    radius=st.sampled_from([50.0, 200.0, 1500.0]),
+    seed=st.integers(0, 1000),
+)
+def test_radius_join_anywhere_equals_brute_force(spark, lat, lon, radius, seed):
+    rng = random.Random(seed)
+    spread = 3 * radius / 111_000
+
+    def point():
+        la = min(90.0, max(-90.0, lat + rng.uniform(-spread, spread)))
+        lo = ((lon + rng.uniform(-spread, spread) + 180) % 360) - 180
+        return la, lo
+
+    sites = [(i, *point()) for i in range(8)]
+    pois = [(100 + i, *point(), "a") for i in range(60)]
+    sdf = spark.createDataFrame(sites, "site_id long, lat double, lon double")
+    pdf = spark.createDataFrame(pois, "poi_id long, lat double, lon double, amenity string")
+    got = {(r.site_id, r.poi_id) for r in spatial.radius_join(sdf, pdf, radius).collect()}
+    assert got == brute(sites, pois, radius)
