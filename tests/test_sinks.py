@@ -65,3 +65,17 @@ def test_clusters_to_triples(spark):
     df = spark.createDataFrame(ROWS[:1], SCHEMA)
     got = sorted((r.predicate.rsplit("/", 2)[-2:], r.object) for r in docs.clusters_to_triples(df).collect())
     assert [o for _, o in got] == ["a,b", "(48.1,16.1)"] or [o for _, o in got] == ["(48.1,16.1)", "a,b"]
+
+
+def test_cluster_ntriples_export_parses_back(spark):
+    import os
+
+    from placeweave.plans import saved_clusterings
+    from placeweave.sources import ntriples as nt
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    lines = saved_clusterings.clusters_ntriples_export(spark, folder)
+    parsed = nt.parse_lines(lines.select("run_name", "cluster_id", "line"))
+    got = sorted(tuple(r) for r in parsed.select("run_name", "cluster_id", "subject", "predicate", "object", "object_kind").collect())
+    want = sorted(tuple(r) for r in saved_clusterings.clusters_to_triples(spark, folder).collect())
+    assert got == want and len(got) > 0
