@@ -62,9 +62,12 @@ def test_metrics_csv_round_trip(spark, tmp_path):
 
 
 def test_clusters_to_triples(spark):
+    from placeweave.vocabulary import DEFAULT as V
+
     df = spark.createDataFrame(ROWS[:1], SCHEMA)
-    got = sorted((r.predicate.rsplit("/", 2)[-2:], r.object) for r in docs.clusters_to_triples(df).collect())
-    assert [o for _, o in got] == ["a,b", "(48.1,16.1)"] or [o for _, o in got] == ["(48.1,16.1)", "a,b"]
+    rows = docs.clusters_to_triples(df).collect()
+    assert {r.predicate: r.object for r in rows} == {V.export_categories: "a,b", V.export_coordinate: "(48.1,16.1)"}
+    assert {(r.subject, r.run_name, r.cluster_id, r.object_kind) for r in rows} == {(V.export_poi_prefix + "1", "r1", 3, "literal")}
 
 
 def test_cluster_ntriples_export_parses_back(spark):
