@@ -48,6 +48,15 @@ def test_csv_export_round_trip(spark, tmp_path):
     assert got[("r1", 1)] == "a;b"
     assert got[("r1", 2)] == ""
     assert got[("r1", 3)] == 'x,"y"'
+    # Any standard CSV reader sees the same fields.
+    import csv
+    import glob
+
+    rows = []
+    for name in glob.glob(str(tmp_path / "csv" / "run_name=r1" / "*.csv")):
+        with open(name, newline="") as handle:
+            rows += list(csv.reader(handle))[1:]
+    assert sorted(r[3] for r in rows) == sorted(["a;b", "", 'x,"y"', "z"])
 
 
 def test_metrics_csv_round_trip(spark, tmp_path):
