@@ -9,6 +9,8 @@ seen, and the combined score decides.
 
 from __future__ import annotations
 
+from operator import eq
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -19,7 +21,10 @@ LABELLED = 10_000
 POOL = 10_000
 ROUNDS = 4
 SURE = 0.98
+#: Losing a clean document costs more than keeping a bad one.
+KEEP_FROM = 0.25
 _SLOTS = 64
+_WEAK = 100
 
 #: Kind of each byte: letters by case, digits, bytes of other scripts, and white space; each punctuation mark is its own kind.
 _KINDS = np.zeros(256, np.int64)
@@ -33,10 +38,15 @@ _KIND_COUNT = 24
 
 
 def text_features(text: str | None) -> np.ndarray:
-    """How often each kind of character follows each other one, over the whole text."""
-    kinds = _KINDS[np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)]
+    """How often each kind of character follows each other one, and words repeat the
+    word before them, over the whole text.  Short texts give weak evidence."""
+    data = (text or "").encode("utf-8", "surrogatepass")
+    kinds = _KINDS[np.frombuffer(data, np.uint8)]
     pairs = np.bincount(kinds[:-1] * _KIND_COUNT + kinds[1:], minlength=_KIND_COUNT**2) if len(kinds) > 1 else np.zeros(_KIND_COUNT**2)
-    return np.sqrt(pairs / max(1, pairs.sum()))
+    words = data.split()
+    repeated = sum(map(eq, words, words[1:])) / (len(words) + 5)
+    weak = _WEAK / (len(kinds) + _WEAK)
+    return np.append(np.sqrt(pairs / (len(kinds) + _WEAK)), [3 * np.sqrt(repeated), 3 * weak])
 
 
 def metadata_features(values: list) -> np.ndarray:
@@ -104,7 +114,7 @@ def quality_scores(
     label_col: str = "quality",
     labelled: int = LABELLED,
     pool: int = POOL,
-    keep_from: float = 0.5,
+    keep_from: float = KEEP_FROM,
 ) -> DataFrame:
     """``id, text_score, metadata_score, quality, keep`` for every row.
 
