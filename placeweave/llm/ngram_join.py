@@ -5,7 +5,8 @@
    ``n - ceil(t * n) + 1`` of each, whatever the order of shingles, as long as
    all sets use the same one.  The order here is rarest first, by a merged count
    sketch, so passages that many documents share come last.  Sets that share
-   such a shingle, directly or through others, form a family.
+   such a shingle, directly or through others, form a family.  A second sketch
+   drops most shingles that only one set has before they are grouped.
 3. Inside a family, an R-tree over count vectors finds the pairs: shingles are
    hashed into groups, a set is the point of its group counts, and two sets
    overlap in at most the sum of their smaller coordinates.  Surviving pairs are
@@ -24,11 +25,12 @@ from pyspark.sql import functions as F
 
 from placeweave.llm.blocks import in_block_pairs
 from placeweave.llm.components import connected_components
-from placeweave.llm.sketches import SKETCH_SCHEMA, merged_sketch, sketch_batches
+from placeweave.llm.sketches import SKETCH_SCHEMA, is_repeated, merged_sketch, sketch_batches
 from placeweave.llm.storage import WorkTables
 from placeweave.llm.words import WordHashes, mixed, shingle_set
 
 FREQUENCY_CELLS = 1 << 20
+KEY_CELLS = 1 << 28
 GROUPS = 64
 LEAF = 32
 BLOCK = 2000
@@ -62,8 +64,10 @@ def linked_documents(
     )
     named = sets.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("first"))
     names = work.store("names", sets.where("n_shingles > 0").join(named, ["set_a", "set_b"]).select("id", "first").distinct())
+    counts = work.store("counts", sets.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")))
 
-    keys = sets.select("id", F.explode("keys").alias("key"))
+    repeated = merged_sketch(sets.select("keys").mapInArrow(_key_sketch, SKETCH_SCHEMA), KEY_CELLS, repeated_only=True)
+    keys = sets.select("id", "keys").mapInArrow(_repeated_keys(repeated), "id long, key long")
     shared = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("z")).where("a < z").select("key", "a")
     together = keys.join(shared, "key").where("a <> id").select("a", F.col("id").alias("b")).distinct()
     together = (
@@ -72,11 +76,11 @@ def linked_documents(
         .select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
     )
     families = connected_components(together)
+    work.release("sets")
     links = work.store("links", _family_links(texts, families, shingle_words, threshold))
 
     copies = names.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     components = connected_components(links.unionByName(copies))
-    counts = sets.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
     return counts.join(components.withColumnRenamed("node", "id"), "id", "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component")
     )
@@ -122,6 +126,28 @@ def _prefixes(shingle_words: int, threshold: Fraction, frequency: np.ndarray):
     return prefixes
 
 
+def _key_cells(keys: np.ndarray) -> np.ndarray:
+    return keys.view(np.uint64) >> np.uint64(64 - KEY_CELLS.bit_length() + 1)
+
+
+def _key_sketch(batches):
+    return sketch_batches((_key_cells(batch.column(0).flatten().to_numpy()) for batch in batches), KEY_CELLS)
+
+
+def _repeated_keys(repeated: np.ndarray):
+    """One row per key that the sketch counts twice or more; keys of one document only mostly end here."""
+
+    def rows(batches):
+        for batch in batches:
+            lists = batch.column(1)
+            keys = lists.flatten().to_numpy()
+            ids = np.repeat(batch.column(0).to_numpy(), lists.value_lengths().to_numpy())
+            kept = is_repeated(repeated, _key_cells(keys))
+            yield pa.record_batch([pa.array(ids[kept]), pa.array(keys[kept])], names=["id", "key"])
+
+    return rows
+
+
 def _ceil(value: Fraction) -> int:
     return -(-value.numerator // value.denominator)
 

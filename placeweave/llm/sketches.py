@@ -31,6 +31,11 @@ def sketch_batches(cells: Iterator[np.ndarray], width: int) -> Iterator[pa.Recor
         yield _rows(np.concatenate(waiting), width)
 
 
+def _place(per_slice: int) -> type:
+    """The smallest type that numbers the cells of a slice."""
+    return np.uint16 if per_slice <= 1 << 16 else np.uint32
+
+
 def _rows(cells: np.ndarray, width: int) -> pa.RecordBatch:
     per_slice = width // SLICES
     cells, counts = np.unique(cells, return_counts=True)
@@ -39,7 +44,7 @@ def _rows(cells: np.ndarray, width: int) -> pa.RecordBatch:
     return pa.record_batch(
         [
             pa.array(used, pa.int32()),
-            pa.array([(cells[edges[k] : edges[k + 1]] - k * per_slice).astype(np.uint32).tobytes() for k in used], pa.binary()),
+            pa.array([(cells[edges[k] : edges[k + 1]] - k * per_slice).astype(_place(per_slice)).tobytes() for k in used], pa.binary()),
             pa.array([counts[edges[k] : edges[k + 1]].astype(np.uint32).tobytes() for k in used], pa.binary()),
         ],
         names=["slice", "cells", "counts"],
@@ -56,7 +61,7 @@ def merged_sketch(partials: DataFrame, width: int, repeated_only: bool = False)
         for batch in batches:
             for number, cells, counts in zip(*(batch.column(k).to_pylist() for k in range(3))):
                 total = sums.setdefault(number, np.zeros(per_slice, np.uint32))
-                total[np.frombuffer(cells, np.uint32)] += np.frombuffer(counts, np.uint32)
+                total[np.frombuffer(cells, _place(per_slice))] += np.frombuffer(counts, np.uint32)
         for number, total in sums.items():
             data = np.packbits(total >= 2, bitorder="little") if repeated_only else total
             yield pa.record_batch([pa.array([number], pa.int32()), pa.array([data.tobytes()], pa.binary())], names=["slice", "data"])
