@@ -4,14 +4,16 @@
 2. Any two sets that reach the threshold share a shingle among the first
    ``n - ceil(t * n) + 1`` of each, whatever the order of shingles, as long as
    all sets use the same one.  The order here is rarest first, by a merged count
-   sketch, so passages that many documents share come last.  Sets that share
-   such a shingle, directly or through others, form a family.  A second sketch
-   drops most shingles that only one set has before they are grouped.
-3. Inside a family, an R-tree over count vectors finds the pairs: shingles are
-   hashed into groups, a set is the point of its group counts, and two sets
-   overlap in at most the sum of their smaller coordinates.  Surviving pairs are
-   verified on the sets themselves.  Pairs that are known to be connected are
-   skipped, and a large family is cut into blocks whose pairs are separate tasks.
+   sketch, so passages that many documents share come last.  Sets that share such
+   a shingle are searched together; of shingles with the same sets one is enough.
+3. The search is an R-tree over count vectors: shingles are hashed into groups, a
+   set is the point of its group counts, and two sets overlap in at most the sum of
+   their smaller coordinates.  Sets that may be linked by this bound, directly or
+   through others, form a family.
+4. Within a family, the pairs that the R-tree finds are verified on the sets.
+
+Both searches skip pairs that are known to be connected, and cut a large group into
+blocks whose pairs are separate tasks.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from placeweave.llm.words import WordHashes, mixed, shingle_set
 
 FREQUENCY_CELLS = 1 << 20
 KEY_CELLS = 1 << 28
-GROUPS = 64
+GROUPS = 256
 LEAF = 32
 BLOCK = 2000
 
@@ -58,34 +60,48 @@ def linked_documents(
     sets = work.store(
         "sets",
         texts.mapInArrow(
-            _prefixes(shingle_words, threshold, frequency),
-            "id long, n_shingles long, set_a long, set_b long, keys array<long>",
+            _set_rows(shingle_words, threshold, frequency),
+            "id long, size long, set_a long, set_b long, point binary, keys array<long>",
         ),
     )
-    named = sets.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("first"))
-    names = work.store("names", sets.where("n_shingles > 0").join(named, ["set_a", "set_b"]).select("id", "first").distinct())
-    counts = work.store("counts", sets.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")))
-
-    repeated = merged_sketch(sets.select("keys").mapInArrow(_key_sketch, SKETCH_SCHEMA), KEY_CELLS, repeated_only=True)
-    keys = sets.select("id", "keys").mapInArrow(_repeated_keys(repeated), "id long, key long")
-    shared = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("z")).where("a < z").select("key", "a")
-    together = keys.join(shared, "key").where("a <> id").select("a", F.col("id").alias("b")).distinct()
-    together = (
-        together.join(names.select(F.col("id").alias("a"), F.col("first").alias("first_a")), "a")
-        .join(names.select(F.col("id").alias("b"), F.col("first").alias("first_b")), "b")
-        .select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
-    )
-    families = connected_components(together)
+    filled = sets.where("size > 0")
+    named = work.store("named", filled.groupBy("set_a", "set_b").agg(F.min("id").alias("first"), F.min("point").alias("point")))
+    known = work.store("known", sets.join(named.select("set_a", "set_b", "first"), ["set_a", "set_b"], "left").select("id", "size", "first"))
+    together = _sets_to_compare(sets, named)
+    possible = work.store("possible", _search(together, _possible_links(threshold), "key", "point"))
     work.release("sets")
-    links = work.store("links", _family_links(texts, families, shingle_words, threshold))
 
-    copies = names.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    families = connected_components(possible).withColumnsRenamed({"node": "id", "component": "family"})
+    links = work.store("links", _search(texts.join(families, "id"), _verified_links(shingle_words, threshold), "family", "text"))
+
+    copies = known.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     components = connected_components(links.unionByName(copies))
+    counts = known.groupBy("id").agg(F.max("size").alias("n_shingles"))
     return counts.join(components.withColumnRenamed("node", "id"), "id", "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component")
     )
 
 
+def _sets_to_compare(sets: DataFrame, named: DataFrame) -> DataFrame:
+    """``key, id, point``: the sets that share each key, for one key of those
+    that the same sets share."""
+    repeated = merged_sketch(sets.select("keys").mapInArrow(_key_sketch, SKETCH_SCHEMA), KEY_CELLS, repeated_only=True)
+    keys = sets.select("set_a", "keys").mapInArrow(_repeated_keys(repeated), "set_a long, key long")
+    mixed_set = F.xxhash64("set_a")
+    lists = (
+        keys.groupBy("key")
+        .agg(
+            F.min("set_a").alias("least"), F.max("set_a").alias("most"), F.count("*").alias("n"),
+            F.sum(F.shiftrightunsigned(mixed_set, 32)).alias("upper"), F.sum(mixed_set.bitwiseAND(F.lit(0xFFFFFFFF))).alias("lower"),
+        )
+        .where("least < most")
+        .groupBy("least", "most", "n", "upper", "lower")
+        .agg(F.min("key").alias("key"))
+        .select("key")
+    )
+    return keys.join(lists, "key").distinct().join(named, "set_a").select("key", F.col("first").alias("id"), "point")
+
+
 def _cells(shingles: np.ndarray) -> np.ndarray:
     return shingles >> np.uint64(64 - FREQUENCY_CELLS.bit_length() + 1)
 
@@ -101,29 +117,30 @@ def _frequency_sketch(shingle_words: int):
     return sketch
 
 
-def _prefixes(shingle_words: int, threshold: Fraction, frequency: np.ndarray):
-    """Each document's set size, a 128-bit fingerprint of its set, and its rarest shingles."""
+def _set_rows(shingle_words: int, threshold: Fraction, frequency: np.ndarray):
+    """Each document's set size, a 128-bit fingerprint of its set, its group counts and its rarest shingles."""
 
-    def prefixes(batches):
+    def set_rows(batches):
         table = WordHashes()
         for batch in batches:
-            rows, keys = [], []
+            rows, keys, points = [], [], []
             for ident, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found = shingle_set(text, shingle_words, table)
                 size = len(found)
                 rarest = np.argsort(frequency[_cells(found)], kind="stable")[: size - _ceil(threshold * size) + 1]
                 keys.append(found[rarest].view(np.int64))
+                points.append(_group_counts(found).tobytes())
                 both = np.array([found.sum(dtype=np.uint64), mixed(found).sum(dtype=np.uint64)], np.uint64).view(np.int64)
                 rows.append((ident, size, *both.tolist()))
             columns = list(zip(*rows)) or [()] * 4
             ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
             flat = np.concatenate(keys) if keys else np.empty(0, np.int64)
             yield pa.record_batch(
-                [*(pa.array(c, pa.int64()) for c in columns), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                names=["id", "n_shingles", "set_a", "set_b", "keys"],
+                [*(pa.array(c, pa.int64()) for c in columns), pa.array(points, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
+                names=["id", "size", "set_a", "set_b", "point", "keys"],
             )
 
-    return prefixes
+    return set_rows
 
 
 def _key_cells(keys: np.ndarray) -> np.ndarray:
@@ -141,9 +158,9 @@ def _repeated_keys(repeated: np.ndarray):
         for batch in batches:
             lists = batch.column(1)
             keys = lists.flatten().to_numpy()
-            ids = np.repeat(batch.column(0).to_numpy(), lists.value_lengths().to_numpy())
+            owners = np.repeat(batch.column(0).to_numpy(), lists.value_lengths().to_numpy())
             kept = is_repeated(repeated, _key_cells(keys))
-            yield pa.record_batch([pa.array(ids[kept]), pa.array(keys[kept])], names=["id", "key"])
+            yield pa.record_batch([pa.array(owners[kept]), pa.array(keys[kept])], names=["set_a", "key"])
 
     return rows
 
@@ -152,63 +169,95 @@ def _ceil(value: Fraction) -> int:
     return -(-value.numerator // value.denominator)
 
 
-def _family_links(texts: DataFrame, families: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """Links ``a, b`` that connect all similar sets of each family."""
-    members = in_block_pairs(families, "component", "node", BLOCK).withColumnRenamed("node", "id")
-    task = ["component", "low", "high"]
+def _group_counts(shingles: np.ndarray) -> np.ndarray:
+    return np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32)
+
+
+def _search(members: DataFrame, find, group: str, data: str) -> DataFrame:
+    """Links ``a, b`` that ``find`` sees in the ``data`` of each group's members."""
+    task = [group, "low", "high"]
     return (
-        texts.join(members, "id")
-        .select(*task, "own", "id", "text")
+        in_block_pairs(members, group, "id", BLOCK)
+        .select(*task, "own", "id", data)
         .repartition(*task)
         .sortWithinPartitions(*task)
-        .mapInArrow(_search(shingle_words, threshold), "a long, b long")
+        .mapInArrow(_by_task(find), "a long, b long")
+        .distinct()
     )
 
 
-def _search(shingle_words: int, threshold: Fraction):
+def _by_task(find):
     def search(batches):
-        table = WordHashes()
-        task, own, ids, sets = None, [], [], []
+        task, rows = None, []
         for batch in batches:
-            for *now, block, ident, text in zip(*(batch.column(k).to_pylist() for k in range(6))):
+            for *now, block, ident, data in zip(*(column.to_pylist() for column in batch.columns)):
                 if now != task:
-                    yield from _links_of(task, own, ids, sets, threshold)
-                    task, own, ids, sets = now, [], [], []
-                own.append(block)
-                ids.append(ident)
-                sets.append(shingle_set(text, shingle_words, table))
-        yield from _links_of(task, own, ids, sets, threshold)
+                    yield from links(task, rows)
+                    task, rows = now, []
+                rows.append((block, ident, data))
+        yield from links(task, rows)
+
+    def links(task, rows):
+        if len(rows) > 1:
+            blocks, ids, data = zip(*rows)
+            found = find(data, np.array(blocks) if task[1] != task[2] else None)
+            if found:
+                yield pa.record_batch([pa.array([ids[pair[k]] for pair in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     return search
 
 
-def _links_of(task, own, ids, sets, threshold):
-    if len(ids) < 2:
-        return
-    low, high = task[1:]
-    links = CountVectorTree(sets, threshold).spanning_links(np.array(own) if low != high else None)
-    if links:
-        a, b = zip(*links)
-        yield pa.record_batch([pa.array([ids[k] for k in a], pa.int64()), pa.array([ids[k] for k in b], pa.int64())], names=["a", "b"])
+def _possible_links(threshold: Fraction):
+    def find(points, blocks):
+        return CountVectorTree(np.stack([np.frombuffer(p, np.int32) for p in points]), threshold).spanning_links(blocks)
+
+    return find
+
+
+def _verified_links(shingle_words: int, threshold: Fraction):
+    table = WordHashes()
+
+    def find(texts, blocks):
+        sets = [shingle_set(text, shingle_words, table) for text in texts]
+        tree = CountVectorTree(np.stack([_group_counts(s) for s in sets]), threshold)
+        return tree.spanning_links(blocks, Overlaps(sets))
+
+    return find
+
+
+class Overlaps:
+    """Sizes of the intersections of one set with many."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        numbers, self.flat = np.unique(np.concatenate(sets), return_inverse=True)
+        self.sizes = np.array([len(s) for s in sets], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.marked = np.zeros(len(numbers), bool)
+
+    def __call__(self, k: int, others: np.ndarray) -> np.ndarray:
+        own = self.flat[self.starts[k] : self.starts[k] + self.sizes[k]]
+        self.marked[own] = True
+        lengths = self.sizes[others]
+        ends = np.cumsum(lengths)
+        places = np.arange(ends[-1]) + np.repeat(self.starts[others] - ends + lengths, lengths)
+        overlap = np.add.reduceat(self.marked[self.flat[places]].astype(np.int64), ends - lengths)
+        self.marked[own] = False
+        return overlap
 
 
 class CountVectorTree:
     """R-tree over the group counts of shingle sets.
 
     Sets are ordered by size; a leaf holds neighbours in that order and is bounded
-    by its largest count in each group and by its smallest and largest set.
+    by its largest count in each group and by its smallest set.
     """
 
-    def __init__(self, sets: list[np.ndarray], threshold: Fraction):
-        sizes = np.array([len(s) for s in sets], np.int64)
+    def __init__(self, points: np.ndarray, threshold: Fraction):
+        sizes = points.sum(axis=1)
         self.order = np.argsort(sizes, kind="stable")
-        self.sizes = sizes[self.order]
+        self.sizes, self.points = sizes[self.order], points[self.order]
         self.up, self.down = threshold.numerator, threshold.denominator
-        ordered = [sets[k] for k in self.order]
-        _, self.flat = np.unique(np.concatenate(ordered), return_inverse=True)
-        self.starts = np.concatenate([[0], np.cumsum(self.sizes)])
-        self.points = np.stack([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in ordered]).astype(np.int32)
-        self.leaves = np.arange(0, len(sets), LEAF)
+        self.leaves = np.arange(0, len(sizes), LEAF)
         self.corners = np.maximum.reduceat(self.points, self.leaves)
         self.smallest = self.sizes[self.leaves]
 
@@ -216,38 +265,31 @@ class CountVectorTree:
         """Whether an overlap makes the Jaccard similarity reach the threshold."""
         return self.down * overlap >= self.up * (size + others - overlap)
 
-    def candidates(self, k: int) -> np.ndarray:
-        """Sets before ``k`` whose count vectors allow a link with it."""
+    def candidates(self, k: int, apart: np.ndarray) -> np.ndarray:
+        """Sets before ``k`` and ``apart`` from it whose count vectors allow a link."""
         point, size = self.points[k], self.sizes[k]
-        leaves = np.flatnonzero(self.leaves < k)
+        leaves = np.flatnonzero(np.logical_or.reduceat(apart, self.leaves[self.leaves < k]))
         bound = np.minimum(self.corners[leaves], point).sum(axis=1)
         leaves = leaves[self.enough(np.minimum(bound, size), size, self.smallest[leaves])]
         near = (self.leaves[leaves][:, None] + np.arange(LEAF)).ravel()
         near = near[near < k]
+        near = near[apart[near]]
         return near[self.enough(np.minimum(self.points[near], point).sum(axis=1), size, self.sizes[near])]
 
-    def spanning_links(self, blocks: np.ndarray | None = None) -> list[tuple[int, int]]:
-        """Verified links that connect all linked sets; with ``blocks``, links
-        between different blocks only."""
+    def spanning_links(self, blocks: np.ndarray | None = None, overlaps: Overlaps | None = None) -> list[tuple[int, int]]:
+        """Links that connect all sets linked by the bound or, with ``overlaps``, by
+        their true overlap; with ``blocks``, links between different blocks only."""
         blocks = None if blocks is None else blocks[self.order]
         label = np.arange(len(self.sizes))
-        marked = np.zeros(int(self.flat.max(initial=-1)) + 1, bool)
         links = []
         for k in range(1, len(self.sizes)):
-            near = self.candidates(k)
-            near = near[label[near] != label[k]]
+            apart = label[:k] != label[k]
             if blocks is not None:
-                near = near[blocks[near] != blocks[k]]
-            if not len(near):
-                continue
-            own = self.flat[self.starts[k] : self.starts[k + 1]]
-            marked[own] = True
-            lengths = self.sizes[near]
-            ends = np.cumsum(lengths)
-            places = np.arange(ends[-1]) + np.repeat(self.starts[near] - ends + lengths, lengths)
-            overlap = np.add.reduceat(marked[self.flat[places]].astype(np.int64), ends - lengths)
-            marked[own] = False
-            for other in near[self.enough(overlap, self.sizes[k], lengths)]:
+                apart &= blocks[:k] != blocks[k]
+            near = self.candidates(k, apart)
+            if overlaps and len(near):
+                near = near[self.enough(overlaps(self.order[k], self.order[near]), self.sizes[k], self.sizes[near])]
+            for other in near:
                 if label[other] != label[k]:
                     links.append((int(self.order[other]), int(self.order[k])))
                     label[label == label[other]] = label[k]
