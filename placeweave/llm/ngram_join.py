@@ -29,7 +29,7 @@ from placeweave.llm.blocks import in_block_pairs
 from placeweave.llm.components import connected_components
 from placeweave.llm.sketches import SKETCH_SCHEMA, is_repeated, merged_sketch, sketch_batches
 from placeweave.llm.storage import WorkTables
-from placeweave.llm.words import WordHashes, mixed, shingle_set
+from placeweave.llm.words import mixed, shingle_set
 
 FREQUENCY_CELLS = 1 << 20
 KEY_CELLS = 1 << 28
@@ -108,9 +108,8 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
 
 def _frequency_sketch(shingle_words: int):
     def sketch(batches):
-        table = WordHashes()
         return sketch_batches(
-            (_cells(shingle_set(text, shingle_words, table)) for b in batches for text in b.column(0).to_pylist()),
+            (_cells(shingle_set(text, shingle_words)) for b in batches for text in b.column(0).to_pylist()),
             FREQUENCY_CELLS,
         )
 
@@ -121,11 +120,10 @@ def _set_rows(shingle_words: int, threshold: Fraction, frequency: np.ndarray):
     """Each document's set size, a 128-bit fingerprint of its set, its group counts and its rarest shingles."""
 
     def set_rows(batches):
-        table = WordHashes()
         for batch in batches:
             rows, keys, points = [], [], []
             for ident, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = shingle_set(text, shingle_words, table)
+                found = shingle_set(text, shingle_words)
                 size = len(found)
                 rarest = np.argsort(frequency[_cells(found)], kind="stable")[: size - _ceil(threshold * size) + 1]
                 keys.append(found[rarest].view(np.int64))
@@ -189,7 +187,7 @@ def _search(members: DataFrame, find, group: str, data: str) -> DataFrame:
 def _by_task(find):
     def search(batches):
         task, rows = None, []
-        for batch in batches:
+        for batch in (whole.slice(k, 256) for whole in batches for k in range(0, whole.num_rows, 256)):
             for *now, block, ident, data in zip(*(column.to_pylist() for column in batch.columns)):
                 if now != task:
                     yield from links(task, rows)
@@ -215,10 +213,8 @@ def _possible_links(threshold: Fraction):
 
 
 def _verified_links(shingle_words: int, threshold: Fraction):
-    table = WordHashes()
-
     def find(texts, blocks):
-        sets = [shingle_set(text, shingle_words, table) for text in texts]
+        sets = [shingle_set(text, shingle_words) for text in texts]
         tree = CountVectorTree(np.stack([_group_counts(s) for s in sets]), threshold)
         return tree.spanning_links(blocks, Overlaps(sets))
 
@@ -235,6 +231,9 @@ class Overlaps:
         self.marked = np.zeros(len(numbers), bool)
 
     def __call__(self, k: int, others: np.ndarray) -> np.ndarray:
+        return np.concatenate([self._some(k, others[at : at + LEAF]) for at in range(0, len(others), LEAF)])
+
+    def _some(self, k: int, others: np.ndarray) -> np.ndarray:
         own = self.flat[self.starts[k] : self.starts[k] + self.sizes[k]]
         self.marked[own] = True
         lengths = self.sizes[others]

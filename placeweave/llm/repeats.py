@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.llm.sketches import SKETCH_SCHEMA, is_repeated, merged_sketch, sketch_batches
-from placeweave.llm.words import WordHashes, mixed, run_hashes
+from placeweave.llm.words import mixed, run_hashes, word_hashes
 
 ROW_CELLS = 1 << 27
 _SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -78,12 +78,11 @@ def _cells(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _sketch(window: int):
     def cells(batches):
-        table = WordHashes()
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 words = _words(text)
                 if len(words) >= window:
-                    runs, least = _representatives(table.of(words), window)
+                    runs, least = _representatives(word_hashes(words), window)
                     edge = np.zeros(window - window // 2, np.uint64)
                     chosen = runs == _sliding(np.concatenate([edge, least, edge]), len(edge) + 1, np.maximum)
                     yield np.concatenate(_cells(runs[chosen]))
@@ -91,9 +90,9 @@ def _sketch(window: int):
     return lambda batches: sketch_batches(cells(batches), 2 * ROW_CELLS)
 
 
-def _suspects(words: list[bytes], window: int, repeated: np.ndarray, table: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+def _suspects(words: list[bytes], window: int, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes, and the starts of windows that the sketch counts twice or more."""
-    hashes = table.of(words)
+    hashes = word_hashes(words)
     if len(words) < window:
         return hashes, np.empty(0, np.int64)
     first, second = _cells(_representatives(hashes, window)[1])
@@ -104,11 +103,10 @@ def _repeated_windows(window: int, repeated: np.ndarray):
     """Windows that may be repeated, each batch sending only its earliest of each."""
 
     def windows(batches):
-        table = WordHashes()
         for batch in batches:
             parts = []
             for ident, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                hashes, starts = _suspects(_words(text), window, repeated, table)
+                hashes, starts = _suspects(_words(text), window, repeated)
                 if len(starts):
                     a, b = run_hashes(hashes, window)[starts], run_hashes(hashes * _SECOND, window)[starts]
                     parts.append((a.view(np.int64), b.view(np.int64), np.full(len(starts), ident), starts.astype(np.int32)))
@@ -125,12 +123,11 @@ def _repeated_windows(window: int, repeated: np.ndarray):
 
 def _kept(window: int, repeated: np.ndarray):
     def kept(batches):
-        table = WordHashes()
         for batch in batches:
             totals, removed, texts = [], [], []
             for text, originals in zip(batch.column(1).to_pylist(), batch.column(2)):
                 words = _words(text)
-                _, starts = _suspects(words, window, repeated, table)
+                _, starts = _suspects(words, window, repeated)
                 if originals.is_valid:
                     starts = np.setdiff1d(starts, originals.values.to_numpy(), assume_unique=True)
                 change = np.zeros(len(words) + 1, np.int64)

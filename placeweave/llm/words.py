@@ -15,21 +15,8 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 _SHIFT = np.uint64(32)
 
 
-class WordHashes(dict):
-    """Hash of each word seen; emptied when full, so its memory is bounded."""
-
-    def __init__(self, limit: int = 300_000):
-        super().__init__()
-        self.limit = limit
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
@@ -50,7 +37,7 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return mixed(out)
 
 
-def shingle_set(text: str | None, size: int, table: WordHashes) -> np.ndarray:
+def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted distinct hashes of a text's ``size``-word shingles, A-Z lower-cased.
 
     A text with fewer words is one shingle; a text without words has none.
@@ -58,4 +45,5 @@ def shingle_set(text: str | None, size: int, table: WordHashes) -> np.ndarray:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    return np.unique(run_hashes(table.of(words), min(size, len(words))))
+    runs = np.sort(run_hashes(word_hashes(words), min(size, len(words))))
+    return runs[np.concatenate([[True], runs[1:] != runs[:-1]])]
