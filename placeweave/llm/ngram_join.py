@@ -36,6 +36,8 @@ KEY_CELLS = 1 << 28
 GROUPS = 256
 LEAF = 32
 BLOCK = 2000
+#: Families of up to so many sets (16 bytes each) are sent to the texts, larger tables are joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
 
 
 def linked_documents(
@@ -72,6 +74,9 @@ def linked_documents(
     work.release("sets")
 
     families = connected_components(possible).withColumnsRenamed({"node": "id", "component": "family"})
+    families = work.store("families", families)
+    if families.count() <= BROADCAST_ROWS:
+        families = F.broadcast(families)
     links = work.store("links", _search(texts.join(families, "id"), _verified_links(shingle_words, threshold), "family", "text"))
 
     copies = known.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
@@ -127,7 +132,7 @@ def _set_rows(shingle_words: int, threshold: Fraction, frequency: np.ndarray):
                 size = len(found)
                 rarest = np.argsort(frequency[_cells(found)], kind="stable")[: size - _ceil(threshold * size) + 1]
                 keys.append(found[rarest].view(np.int64))
-                points.append(_group_counts(found).tobytes())
+                points.append(_packed(_group_counts(found)))
                 both = np.array([found.sum(dtype=np.uint64), mixed(found).sum(dtype=np.uint64)], np.uint64).view(np.int64)
                 rows.append((ident, size, *both.tolist()))
             columns = list(zip(*rows)) or [()] * 4
@@ -171,6 +176,15 @@ def _group_counts(shingles: np.ndarray) -> np.ndarray:
     return np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32)
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """One byte per group, or four if some count needs them."""
+    return counts.astype(np.uint8 if counts.max() < 256 else np.int32).tobytes()
+
+
+def _unpacked(point: bytes) -> np.ndarray:
+    return np.frombuffer(point, np.uint8 if len(point) == GROUPS else np.int32).astype(np.int32)
+
+
 def _search(members: DataFrame, find, group: str, data: str) -> DataFrame:
     """Links ``a, b`` that ``find`` sees in the ``data`` of each group's members."""
     task = [group, "low", "high"]
@@ -207,7 +221,7 @@ def _by_task(find):
 
 def _possible_links(threshold: Fraction):
     def find(points, blocks):
-        return CountVectorTree(np.stack([np.frombuffer(p, np.int32) for p in points]), threshold).spanning_links(blocks)
+        return CountVectorTree(np.stack([_unpacked(p) for p in points]), threshold).spanning_links(blocks)
 
     return find
 
