@@ -27,12 +27,11 @@ from pyspark.sql import functions as F
 
 from placeweave.llm.blocks import in_block_pairs
 from placeweave.llm.components import connected_components
-from placeweave.llm.sketches import SKETCH_SCHEMA, is_repeated, merged_sketch, sketch_batches
+from placeweave.llm.sketches import ROW_CELLS, SKETCH_SCHEMA, may_repeat, merged_sketch, row_cells, sketch_batches
 from placeweave.llm.storage import WorkTables
 from placeweave.llm.words import mixed, shingle_set
 
 FREQUENCY_CELLS = 1 << 20
-KEY_CELLS = 1 << 28
 GROUPS = 256
 LEAF = 32
 BLOCK = 2000
@@ -90,7 +89,7 @@ def linked_documents(
 def _sets_to_compare(sets: DataFrame, named: DataFrame) -> DataFrame:
     """``key, id, point``: the sets that share each key, for one key of those
     that the same sets share."""
-    repeated = merged_sketch(sets.select("keys").mapInArrow(_key_sketch, SKETCH_SCHEMA), KEY_CELLS, repeated_only=True)
+    repeated = merged_sketch(sets.select("keys").mapInArrow(_key_sketch, SKETCH_SCHEMA), 2 * ROW_CELLS, repeated_only=True)
     keys = sets.select("set_a", "keys").mapInArrow(_repeated_keys(repeated), "set_a long, key long")
     mixed_set = F.xxhash64("set_a")
     lists = (
@@ -146,12 +145,9 @@ def _set_rows(shingle_words: int, threshold: Fraction, frequency: np.ndarray):
     return set_rows
 
 
-def _key_cells(keys: np.ndarray) -> np.ndarray:
-    return keys.view(np.uint64) >> np.uint64(64 - KEY_CELLS.bit_length() + 1)
-
-
 def _key_sketch(batches):
-    return sketch_batches((_key_cells(batch.column(0).flatten().to_numpy()) for batch in batches), KEY_CELLS)
+    keys = (batch.column(0).flatten().to_numpy().view(np.uint64) for batch in batches)
+    return sketch_batches((np.concatenate(row_cells(some)) for some in keys), 2 * ROW_CELLS)
 
 
 def _repeated_keys(repeated: np.ndarray):
@@ -162,7 +158,7 @@ def _repeated_keys(repeated: np.ndarray):
             lists = batch.column(1)
             keys = lists.flatten().to_numpy()
             owners = np.repeat(batch.column(0).to_numpy(), lists.value_lengths().to_numpy())
-            kept = is_repeated(repeated, _key_cells(keys))
+            kept = may_repeat(repeated, keys.view(np.uint64))
             yield pa.record_batch([pa.array(owners[kept]), pa.array(keys[kept])], names=["set_a", "key"])
 
     return rows

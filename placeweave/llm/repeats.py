@@ -18,10 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.llm.sketches import SKETCH_SCHEMA, is_repeated, merged_sketch, sketch_batches
-from placeweave.llm.words import mixed, run_hashes, word_hashes
+from placeweave.llm.sketches import ROW_CELLS, SKETCH_SCHEMA, may_repeat, merged_sketch, row_cells, sketch_batches
+from placeweave.llm.words import run_hashes, word_hashes
 
-ROW_CELLS = 1 << 27
 _SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -71,11 +70,6 @@ def _representatives(words: np.ndarray, window: int) -> tuple[np.ndarray, np.nda
     return runs, _sliding(runs, window - window // 2 + 1, np.minimum)
 
 
-def _cells(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    shift = np.uint64(64 - ROW_CELLS.bit_length() + 1)
-    return hashes >> shift, (mixed(hashes * _SECOND) >> shift) + np.uint64(ROW_CELLS)
-
-
 def _sketch(window: int):
     def cells(batches):
         for batch in batches:
@@ -85,7 +79,7 @@ def _sketch(window: int):
                     runs, least = _representatives(word_hashes(words), window)
                     edge = np.zeros(window - window // 2, np.uint64)
                     chosen = runs == _sliding(np.concatenate([edge, least, edge]), len(edge) + 1, np.maximum)
-                    yield np.concatenate(_cells(runs[chosen]))
+                    yield np.concatenate(row_cells(runs[chosen]))
 
     return lambda batches: sketch_batches(cells(batches), 2 * ROW_CELLS)
 
@@ -95,8 +89,7 @@ def _suspects(words: list[bytes], window: int, repeated: np.ndarray) -> tuple[np
     hashes = word_hashes(words)
     if len(words) < window:
         return hashes, np.empty(0, np.int64)
-    first, second = _cells(_representatives(hashes, window)[1])
-    return hashes, np.flatnonzero(is_repeated(repeated, first) & is_repeated(repeated, second))
+    return hashes, np.flatnonzero(may_repeat(repeated, _representatives(hashes, window)[1]))
 
 
 def _repeated_windows(window: int, repeated: np.ndarray):

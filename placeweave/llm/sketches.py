@@ -13,8 +13,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from placeweave.llm.words import mixed
+
 SKETCH_SCHEMA = "slice int, cells binary, counts binary"
-SLICES = 512
+SLICES = 4096
+#: Cells in each of the two rows that tell repeated hashes from single ones.
+ROW_CELLS = 1 << 27
+_SECOND_ROW = np.uint64(0xC2B2AE3D27D4EB4F)
 _FLUSH = 4_000_000
 
 
@@ -56,25 +61,37 @@ def merged_sketch(partials: DataFrame, width: int, repeated_only: bool = False)
     bitmap of the cells counted twice or more (``width / 8`` bytes)."""
     per_slice = width // SLICES
 
+    def row(number: int, total: np.ndarray) -> pa.RecordBatch:
+        data = np.packbits(total >= 2, bitorder="little") if repeated_only else total
+        return pa.record_batch([pa.array([number], pa.int32()), pa.array([data.tobytes()], pa.binary())], names=["slice", "data"])
+
     def add(batches):
-        sums: dict[int, np.ndarray] = {}
+        current, total = None, np.zeros(per_slice, np.uint32)
         for batch in batches:
             for number, cells, counts in zip(*(batch.column(k).to_pylist() for k in range(3))):
-                total = sums.setdefault(number, np.zeros(per_slice, np.uint32))
+                if number != current:
+                    if current is not None:
+                        yield row(current, total)
+                    current, total = number, np.zeros(per_slice, np.uint32)
                 total[np.frombuffer(cells, _place(per_slice))] += np.frombuffer(counts, np.uint32)
-        for number, total in sums.items():
-            data = np.packbits(total >= 2, bitorder="little") if repeated_only else total
-            yield pa.record_batch([pa.array([number], pa.int32()), pa.array([data.tobytes()], pa.binary())], names=["slice", "data"])
+        if current is not None:
+            yield row(current, total)
 
     kind = np.uint8 if repeated_only else np.uint32
     out = np.zeros(width // 8 if repeated_only else width, kind)
     size = len(out) // SLICES
-    for row in partials.repartition("slice").mapInArrow(add, "slice int, data binary").collect():
-        out[row["slice"] * size : (row["slice"] + 1) * size] = np.frombuffer(row["data"], kind)
+    for found in partials.repartition("slice").sortWithinPartitions("slice").mapInArrow(add, "slice int, data binary").collect():
+        out[found["slice"] * size : (found["slice"] + 1) * size] = np.frombuffer(found["data"], kind)
     return out
 
 
-def is_repeated(bitmap: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """Whether each cell's bit is set in a ``repeated_only`` sketch."""
-    cells = cells.astype(np.int64)
-    return (bitmap[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 == 1
+def row_cells(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash's cell in each of the two rows of a ``2 * ROW_CELLS`` sketch."""
+    shift = np.uint64(64 - ROW_CELLS.bit_length() + 1)
+    return hashes >> shift, (mixed(hashes * _SECOND_ROW) >> shift) + np.uint64(ROW_CELLS)
+
+
+def may_repeat(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash was counted twice or more in both rows; never wrong on a repeated one."""
+    first, second = (cells.astype(np.int64) for cells in row_cells(hashes))
+    return (bitmap[first >> 3] >> (first & 7).astype(np.uint8)) & (bitmap[second >> 3] >> (second & 7).astype(np.uint8)) & 1 == 1
