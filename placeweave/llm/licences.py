@@ -55,8 +55,8 @@ RULES = [
     ("All rights reserved", ["reserved"]),
 ]
 
-#: A sentence ends after a stop, or at a line break that a capitalised word or a blank line follows.
-_BREAK = r"(?<=[.!?:;])\s+|\s*\n\s*(?=\p{Lu}(?:\P{Lu}|$))|\n\s*\n"
+#: A sentence ends after a stop, or at a line break before a capitalised word or a blank line.
+_BREAK = r"(?<=[.!?])\s+|\s*\n(?=[^\p{L}\n]*\p{Lu}(?:\P{Lu}|$))|\n\s*\n"
 
 
 def sentence_ids(text: Column) -> Column:
