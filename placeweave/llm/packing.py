@@ -16,8 +16,10 @@ place by its length and its rank among the pieces of that length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ CAPACITY = 2048
 SIZES = 256
 SMALL = 16
 _RANK_BITS = 48
+_STOP = re.compile(rb"(?<=[a-z])([,.])(?=\s)")
 
 
 def packed_pieces(
@@ -81,7 +84,7 @@ class ChunkIds(dict):
     ids are those of its chunks in a row.
     """
 
-    def __init__(self, tokenizer: bytes, limit: int = 300_000):
+    def __init__(self, tokenizer: bytes, limit: int = 800_000):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -97,15 +100,28 @@ class ChunkIds(dict):
         self.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
 
 
+@lru_cache(maxsize=1)
+def chunk_ids(tokenizer: bytes) -> ChunkIds:
+    """One table for all tasks that a Python worker runs, so it stays warm."""
+    return ChunkIds(tokenizer)
+
+
+def _chunks(text: str) -> list[bytes]:
+    """Chunks in the form that most texts share: the tokenizer ignores case (but not in
+    its own special tokens) and always parts a word from the stop at its end."""
+    data = text.encode()
+    return (data if b"<|" in data else _STOP.sub(rb" \1", data.lower())).split()
+
+
 def _cut(tokenizer: bytes, capacity: int, end_id: int):
     def cut(batches):
-        known = ChunkIds(tokenizer)
+        known = chunk_ids(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         part = TaskContext.get().partitionId()
         seen: dict[int, int] = defaultdict(int)
         for whole in batches:
             for batch in (whole.slice(k, 256) for k in range(0, whole.num_rows, 256)):
-                chunks = [(text or "").encode().split() for text in batch.column(1).to_pylist()]
+                chunks = [_chunks(text or "") for text in batch.column(1).to_pylist()]
                 known.learn(set().union(*chunks))
                 rows = []
                 for ident, words in zip(batch.column(0).to_pylist(), chunks):
