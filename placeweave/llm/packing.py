@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections import defaultdict
 from functools import lru_cache
 
@@ -78,7 +79,7 @@ def packed_pieces(
 
 
 class ChunkIds(dict):
-    """Token ids, as little-endian 32-bit bytes, of texts without white space.
+    """Token ids, as 32-bit bytes, of texts without white space.
 
     The tokenizer drops white space and never joins what it separates, so a text's
     ids are those of its chunks in a row.
@@ -95,9 +96,9 @@ class ChunkIds(dict):
     def learn(self, chunks: set[bytes]) -> None:
         if len(self) > self.limit:
             self.clear()
-        new = [c for c in chunks if c not in self]
+        new = list(chunks.difference(self))
         found = self.tokenizer.encode_batch_fast([c.decode() for c in new], add_special_tokens=False)
-        self.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
+        self.update(zip(new, (array("I", e.ids).tobytes() for e in found)))
 
 
 @lru_cache(maxsize=1)
