@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF = 6
-_LIMIT = 500_000
+_LIMIT = 250_000
 _NEVER = 1 << 30
 
 
@@ -55,7 +55,7 @@ def decoded(tokens: DataFrame, ranks_file: str) -> DataFrame:
 
     def decode(batches):
         pieces = {rank: token for token, rank in read_ranks(ranks).items()}
-        for batch in batches:
+        for batch in (whole.slice(k, 256) for whole in batches for k in range(0, whole.num_rows, 256)):
             texts = [None if ids is None else b"".join([pieces[k] for k in ids]) for ids in batch.column(1).to_pylist()]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], names=["id", "token_ids", "decoded"])
 
