@@ -91,3 +91,14 @@ def test_cluster_ntriples_export_parses_back(spark):
     got = sorted(tuple(r) for r in parsed.select("run_name", "cluster_id", "subject", "predicate", "object", "object_kind").collect())
     want = sorted(tuple(r) for r in saved_clusterings.clusters_to_triples(spark, folder).collect())
     assert got == want and len(got) > 0
+
+
+def test_clusters_csv_keeps_blanks_and_newlines(spark, tmp_path):
+    from placeweave.sources.clusters import read_clusters_csv, write_clusters_csv
+
+    names = ["Pizza ", " lead", "two\nlines"]
+    rows = [("a", k, (1.0, 2.0), ([name],)) for k, name in enumerate(names)]
+    schema = "run_name string, poi_id long, coordinate struct<longitude: double, latitude: double>, categories struct<categories: array<string>>"
+    write_clusters_csv(spark.createDataFrame(rows, schema), str(tmp_path / "csv"))
+    found = {r["poi_id"]: r["categories"] for r in read_clusters_csv(spark, str(tmp_path / "csv")).collect()}
+    assert found == dict(enumerate(names))
