@@ -26,10 +26,10 @@ _LANG = r"@[A-Za-z]+(?:-[A-Za-z0-9]+)*"
 STATEMENT_PATTERN = (
     r"^\s*(" + _IRI + "|" + _BNODE + r")\s*(" + _IRI + r")\s*"
     r"(?:(" + _IRI + ")|(" + _BNODE + ")|(" + _LITERAL + r")(?:(\^\^" + _IRI + ")|(" + _LANG + r"))?)"
-    r"\s*\.\s*(?:#.*)?$"
+    r"\s*\.\s*(?:#(?s:.*))?\z"
 )
 # A line that is only white space or a comment carries no statement.
-SKIPPABLE_PATTERN = r"^\s*(?:#.*)?$"
+SKIPPABLE_PATTERN = r"^\s*(?:#(?s:.*))?\z"
 
 _SEP = "\u0001"
 _MARK = "\u0000"
@@ -43,9 +43,12 @@ def unescape_literal(lex: Column) -> Column:
     Lines without a backslash are returned as they are.  Others go through
     the JSON string decoder after the two N-Triples escapes JSON lacks are
     rewritten: ``\\'`` and ``\\UXXXXXXXX`` (as a UTF-16 surrogate pair).
+    Escaped backslashes become ``\\u005C`` first, so that every backslash left
+    starts an escape.
     """
-    quote_fixed = F.regexp_replace(lex, r"(?<!\\)((?:\\\\)*)\\'", "$1'")
-    bmp_fixed = F.regexp_replace(quote_fixed, r"(?<!\\)((?:\\\\)*)\\U0000([0-9A-Fa-f]{4})", "$1\\\\u$2")
+    paired = F.replace(lex, F.lit("\\\\"), F.lit("\\u005C"))
+    quote_fixed = F.replace(paired, F.lit("\\'"), F.lit("'"))
+    bmp_fixed = F.regexp_replace(quote_fixed, r"\\U0000([0-9A-Fa-f]{4})", r"\\u$1")
     astral = F.regexp_extract_all(bmp_fixed, F.lit(r"\\U([0-9A-Fa-f]{8})"), 1)
 
     def surrogate(acc: Column, code: Column) -> Column:

@@ -10,17 +10,22 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave.functions.ntriples import STATEMENT_PATTERN
 from placeweave.operators import triples as tops
 from placeweave.operators.pois import select_predicates
-from placeweave.session import output_path
+from placeweave.session import job_path
 from placeweave.sources import ntriples as nt
 from placeweave.vocabulary import DEFAULT
 
 V = DEFAULT
+STAGED_FOLDERS = ["graph", "predicate_key"]
+STAGED_SCHEMA = (
+    "file_name string, line_no long, subject string, predicate string, object string, object_kind string, "
+    "datatype string, lang string, line string, reason string, graph string, predicate_key string"
+)
 
 
 def _scan(spark: SparkSession, folder: str, graph: str) -> DataFrame:
@@ -51,7 +56,7 @@ def dedupe_triples(spark: SparkSession, folder: str) -> DataFrame:
 
 def ntriples_sink(spark: SparkSession, folder: str, keep_datatypes: bool = True) -> DataFrame:
     """Write the base graph as N-Triples text and parse the files back."""
-    path = output_path(spark, "ntriples_sink")
+    path = job_path(spark, folder, "ntriples_sink")
     nt.write_ntriples(nt.triples_only(_scan(spark, folder, "poi_graph")), path, keep_datatypes=keep_datatypes)
     return nt.read_ntriples(spark, path)
 
@@ -60,7 +65,7 @@ def merge_review_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the base graph with the review categories and ratings, write
     the merged graph as N-Triples and parse it back."""
     merged = tops.merge_graphs(_scan(spark, folder, "poi_graph"), _scan(spark, folder, "review_graph"), V)
-    path = output_path(spark, "merged_graph")
+    path = job_path(spark, folder, "merged_graph")
     nt.write_ntriples(merged, path)
     return nt.read_ntriples(spark, path)
 
@@ -92,7 +97,7 @@ def extract_poi_subgraph(spark: SparkSession, folder: str) -> DataFrame:
     extract = tops.extract_pois(
         _scan(spark, folder, "poi_graph"), _term_candidates(spark, folder), _extract_ids(spark, folder), V
     )
-    path = output_path(spark, "poi_extract")
+    path = job_path(spark, folder, "poi_extract")
     nt.write_ntriples(extract, path)
     return nt.read_ntriples(spark, path)
 
@@ -117,14 +122,21 @@ def graph_line_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def predicate_key(predicate: Column) -> Column:
+    """The folder name of a predicate in the staged table."""
+    return F.substring(F.sha2(predicate, 256), 1, 16)
+
+
 def stage_triples_to(spark: SparkSession, folder: str, root: str) -> tuple[str, str]:
     """Parse the five graphs once and write both outputs in one job.
 
     ``{root}/table=staged`` holds the valid triples partitioned by graph and
     predicate; ``{root}/table=quarantine`` holds every malformed line with
-    its graph, file, line number and a reason.  Blank and comment lines go
-    nowhere; marker and checksum files are skipped.  The whole root is
-    replaced, so a rerun never duplicates rows.  Returns both table paths.
+    its graph, file, line number and a reason.  Predicates of any length name
+    their folders by a digest (:func:`predicate_key`).  Blank and comment
+    lines go nowhere; marker and checksum files are skipped.  Both tables
+    exist afterwards, even when empty.  The whole root is replaced, so a rerun
+    never duplicates rows.  Returns both table paths.
     """
     lines = _all_lines(spark, folder).filter(nt.is_data_file(F.col("file_name")))
     classified = nt.classify_lines(lines).filter(F.col("status") != "skipped")
@@ -133,35 +145,44 @@ def stage_triples_to(spark: SparkSession, folder: str, root: str) -> tuple[str,
         F.when(valid, F.lit("staged")).otherwise(F.lit("quarantine")).alias("table"),
         "graph",
         "file_name",
-        "line_no",
+        F.col("line_no").cast("long").alias("line_no"),
         *[F.col("_t")[c].alias(c) for c in nt.TRIPLE_COLUMNS],
         F.when(~valid, F.col("line")).alias("line"),
         F.when(~valid, nt.invalid_reason(F.col("line"))).alias("reason"),
+        predicate_key(F.col("_t")["predicate"]).alias("predicate_key"),
     )
     # Rebalancing by the partition columns gives each folder a few
     # right-sized files instead of one file per task and predicate; adaptive
     # execution splits a hot predicate over several tasks.
-    out = out.hint("rebalance", "table", "graph", "predicate")
-    out.write.mode("overwrite").partitionBy("table", "graph", "predicate").parquet(root)
-    return f"{root}/table=staged", f"{root}/table=quarantine"
+    out = out.hint("rebalance", "table", *STAGED_FOLDERS)
+    out.write.mode("overwrite").partitionBy("table", *STAGED_FOLDERS).parquet(root)
+    paths = f"{root}/table=staged", f"{root}/table=quarantine"
+    # A table without rows got no folder from the write above.
+    nothing = spark.createDataFrame([], STAGED_SCHEMA)
+    for path in paths:
+        nothing.write.mode("append").partitionBy(*STAGED_FOLDERS).parquet(path)
+    return paths
 
 
 def stage_triples(spark: SparkSession, folder: str) -> DataFrame:
     """Stage all five graphs and return the staged triples."""
-    staged, _ = stage_triples_to(spark, folder, output_path(spark, "staged_graphs"))
+    staged, _ = stage_triples_to(spark, folder, job_path(spark, folder, "staged_graphs"))
     return read_staged(spark, staged)
 
 
-def read_staged(spark: SparkSession, path: str) -> DataFrame:
-    """The staged triples table; filters on graph and predicate prune folders."""
-    return spark.read.parquet(path).select(
-        F.col("graph").cast("string").alias("graph"), "file_name", "line_no", *nt.TRIPLE_COLUMNS
-    )
+def read_staged(spark: SparkSession, path: str, predicates: list[str] | None = None) -> DataFrame:
+    """The staged triples table, of ``predicates`` only when given.  These
+    and filters on ``graph`` read no other folders."""
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(path)
+    if predicates is not None:
+        keys = [predicate_key(F.lit(p)) for p in predicates]
+        staged = staged.filter(F.col("predicate_key").isin(keys) & F.col("predicate").isin(predicates))
+    return staged.select("graph", "file_name", "line_no", *nt.TRIPLE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantined lines with their reasons."""
-    return spark.read.parquet(path).select("graph", "file_name", "line_no", "line", "reason")
+    return spark.read.schema(STAGED_SCHEMA).parquet(path).select("graph", "file_name", "line_no", "line", "reason")
 
 
 # Reference queries (DuckDB SQL over the graph views).

@@ -1,9 +1,9 @@
 """Jobs that build the POI tables from the raw base graph, the category
 dictionary and the review graph.
 
-``build_pois`` writes the POI table once (replacing earlier output) and every
-job that needs POIs reads that table back, so the graphs are parsed once per
-run rather than once per consumer.
+A job that needs POIs writes the POI table once (replacing its own earlier
+output) and reads that table back, so the graphs are parsed once per run
+rather than once per use.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from placeweave.functions.geo import WKT_POINT_PATTERN
 from placeweave.operators import pois as ops
 from placeweave.plans.graphs import POI_TRIPLES_SQL, REVIEW_TRIPLES_SQL, TERM_TRIPLES_SQL
-from placeweave.session import output_path
+from placeweave.session import job_path
 from placeweave.sources import ntriples as nt
 from placeweave.vocabulary import DEFAULT
 
@@ -90,7 +90,7 @@ def build_pois_table(spark: SparkSession, folder: str, path: str, enrich: str |
 
 def build_pois(spark: SparkSession, folder: str) -> DataFrame:
     """The POI table, enriched with reviews when any review profile exists."""
-    return build_pois_table(spark, folder, output_path(spark, "pois"))
+    return build_pois_table(spark, folder, job_path(spark, folder, "build_pois"))
 
 
 def dataset_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +107,8 @@ def dataset_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.struct(F.lit("n_review_categories").alias("k"), F.col("n_review_categories").alias("n")),
         F.struct(F.lit("n_ratings").alias("k"), F.col("n_ratings").alias("n")),
     )))
-    pois = build_pois(spark, folder).agg(F.count(F.lit(1)).alias("n")).select(F.lit("n_pois").alias("k"), "n")
+    built = build_pois_table(spark, folder, job_path(spark, folder, "dataset_counts", "pois"))
+    pois = built.agg(F.count(F.lit(1)).alias("n")).select(F.lit("n_pois").alias("k"), "n")
     parts = base.unionByName(review_counts).unionByName(pois)
     return parts.agg(
         *[F.sum(F.when(F.col("k") == k, F.col("n"))).cast("long").alias(k)
@@ -117,7 +118,7 @@ def dataset_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def bbox_filter(spark: SparkSession, folder: str) -> DataFrame:
     """POIs of the built table inside the city-centre box, edges included."""
-    return ops.bbox_filter(build_pois(spark, folder), **BOX)
+    return ops.bbox_filter(build_pois_table(spark, folder, job_path(spark, folder, "bbox_filter", "pois")), **BOX)
 
 
 # Reference queries (DuckDB SQL over the graph views).

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from placeweave.operators import clusters as ops
 from placeweave.operators import evaluation as ev
-from placeweave.session import output_path, table_path
+from placeweave.session import job_path, table_path
 from placeweave.sources import clusters as docs
 from placeweave.sources.ntriples import to_lines
 from placeweave.vocabulary import DEFAULT
@@ -79,7 +79,7 @@ def clustering_report(spark: SparkSession, folder: str, legacy: bool = False) ->
 
 def metrics_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clustering report as one CSV file and read it back."""
-    path = output_path(spark, "metrics_csv")
+    path = job_path(spark, folder, "metrics_csv")
     docs.write_metrics_csv(clustering_report(spark, folder), path)
     return docs.read_metrics_csv(spark, path)
 
@@ -112,31 +112,25 @@ def category_search(spark: SparkSession, folder: str, pattern: str = COMPETITOR_
 def clusters_json_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Write one clustering document per run; return the clusters as the
     documents list them (position, id, size)."""
-    path = output_path(spark, "cluster_documents")
+    path = job_path(spark, folder, "clusters_json_sink")
     docs.write_cluster_documents(load_cluster_runs(spark, folder), path, RUN)
     return docs.document_summary(spark, path).select("run_name", "position", "cluster_id", "size")
 
 
 def clusters_json_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents, then read them back as one row per POI."""
-    path = output_path(spark, "cluster_documents")
+    path = job_path(spark, folder, "clusters_json_scan")
     docs.write_cluster_documents(load_cluster_runs(spark, folder), path, RUN)
     return docs.read_cluster_documents(spark, path).select(
-        F.col("run_name").cast("string").alias("run_name"),
-        "cluster_id",
-        "poi_id",
-        "coordinate",
-        "categories",
-        "review",
+        "run_name", "cluster_id", "poi_id", "coordinate", "categories", "review"
     )
 
 
 def clusters_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export every run as CSV (one folder per run) and read it back."""
-    path = output_path(spark, "cluster_csv")
+    path = job_path(spark, folder, "cluster_csv")
     docs.write_clusters_csv(load_cluster_runs(spark, folder), path, RUN)
-    back = docs.read_clusters_csv(spark, path)
-    return back.select(F.col("run_name").cast("string").alias("run_name"), "poi_id", "latitude", "longitude", "categories")
+    return docs.read_clusters_csv(spark, path).select("run_name", "poi_id", "latitude", "longitude", "categories")
 
 
 def clusters_to_triples(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,18 +141,14 @@ def clusters_to_triples(spark: SparkSession, folder: str) -> DataFrame:
 def clusters_ntriples_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clustering triples as N-Triples, one folder per run and
     cluster; return the written lines."""
-    path = output_path(spark, "cluster_ntriples")
+    path = job_path(spark, folder, "cluster_ntriples")
     triples = docs.clusters_to_triples(load_cluster_runs(spark, folder), RUN, DEFAULT).withColumn(
         "datatype", F.lit(None).cast("string")
     ).withColumn("lang", F.lit(None).cast("string"))
     lines = to_lines(triples, extra=["run_name", "cluster_id"])
     lines.write.mode("overwrite").partitionBy("run_name", "cluster_id").text(path)
-    back = spark.read.text(path)
-    return back.select(
-        F.col("run_name").cast("string").alias("run_name"),
-        F.col("cluster_id").cast("int").alias("cluster_id"),
-        F.col("value").alias("line"),
-    )
+    back = spark.read.schema("value string, run_name string, cluster_id int").text(path)
+    return back.select("run_name", "cluster_id", F.col("value").alias("line"))
 
 
 # Reference queries (DuckDB SQL over the cluster_runs view).

@@ -10,6 +10,7 @@ machine-local folder would not be visible to the executors.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -82,6 +83,16 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+def job_path(spark: SparkSession, folder: str, job: str, *parts: str) -> str:
+    """Where ``job`` keeps what it writes for the input tables in ``folder``.
+
+    Every job and input folder has a path of its own, so a result that is
+    still to be read is replaced only by a rerun of the same job on the same
+    input.
+    """
+    return output_path(spark, job, hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16], *parts)
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the output root (for round-trip checks)."""
     return output_path(spark, "scratch", f"{name}-{uuid.uuid4().hex[:12]}")

@@ -121,3 +121,33 @@ def test_directory_of_text_files(spark, tmp_path):
     assert len(got) == 3
     assert sorted(r.object_kind for r in got) == ["iri", "literal", "literal"]
     assert len({r.subject for r in got if r.object_kind == "literal"}) == 2
+
+
+def test_escaped_backslashes_and_line_ends(spark, tmp_path):
+    """Texts that look like escapes survive a round trip; unusual line ends
+    neither change a value nor spoil a comment."""
+    from placeweave.sources import ntriples as nt
+
+    texts = ["x\\U0001F600", "\\\\u0041", "\\'", "tab\there \\t", " \U0001F600\\"]
+    rows = [("s", "p", t, "literal", None, None) for t in texts]
+    schema = "subject string, predicate string, object string, object_kind string, datatype string, lang string"
+    nt.write_ntriples(spark.createDataFrame(rows, schema), str(tmp_path / "nt"))
+    assert sorted(r.object for r in nt.read_ntriples(spark, str(tmp_path / "nt")).collect()) == sorted(texts)
+
+    lines = ['<s> <p> "\\U0001F600\\\\U0001F600" .', '<s> <p> "b" . # one\u2028two', '<s> <p> "c" .\r', '<s> <p> "d" .\u0085']
+    parsed = nt.parse_lines(spark.createDataFrame([(x,) for x in lines], "line string"))
+    assert sorted(r.object for r in parsed.collect()) == sorted(["\U0001F600\\U0001F600", "b", "c"])
+
+
+def test_staging_clean_input_and_long_predicates(spark, tmp_path):
+    from placeweave.plans import graphs
+    from placeweave.sources import ntriples as nt
+
+    long_one = "http://a.example/" + "p" * 300
+    for name in nt.GRAPH_TABLES:
+        rows = [("f.nt", 1, f'<http://a.example/s> <{long_one}> "1" .'), ("f.nt", 2, '<http://a.example/s> <http://a.example/q> "2" .')]
+        spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(str(tmp_path / f"{name}.parquet"))
+    staged, quarantine = graphs.stage_triples_to(spark, str(tmp_path), str(tmp_path / "out"))
+    assert graphs.read_quarantine(spark, quarantine).count() == 0
+    assert graphs.read_staged(spark, staged).count() == 10
+    assert {r.predicate for r in graphs.read_staged(spark, staged, [long_one]).collect()} == {long_one}

@@ -102,3 +102,48 @@ def test_clusters_csv_keeps_blanks_and_newlines(spark, tmp_path):
     write_clusters_csv(spark.createDataFrame(rows, schema), str(tmp_path / "csv"))
     found = {r["poi_id"]: r["categories"] for r in read_clusters_csv(spark, str(tmp_path / "csv")).collect()}
     assert found == dict(enumerate(names))
+
+
+def test_run_names_and_small_coordinates_are_kept(spark, tmp_path):
+    rows = [(name, 0, k, (0.0005, -1.5e-7), (["a"],), 1.0) for k, name in enumerate(["007", "1e3", "2024-01-01"])]
+    df = spark.createDataFrame(rows, SCHEMA)
+    want = {r[0] for r in rows}
+    docs.write_cluster_documents(df, str(tmp_path / "docs"))
+    assert {r.run_name for r in docs.read_cluster_documents(spark, str(tmp_path / "docs")).collect()} == want
+    assert {r.run_name for r in docs.document_summary(spark, str(tmp_path / "docs")).collect()} == want
+    docs.write_cluster_documents(df, str(tmp_path / "lines"), layout="lines")
+    assert {r.run_name for r in docs.read_cluster_documents(spark, str(tmp_path / "lines"), "lines").collect()} == want
+    docs.write_clusters_csv(df, str(tmp_path / "csv"))
+    assert {r.run_name for r in docs.read_clusters_csv(spark, str(tmp_path / "csv")).collect()} == want
+    objects = {r.object for r in docs.clusters_to_triples(df).collect()}
+    assert objects == {"a", "(-0.00000015,0.0005)"}
+
+
+def test_metrics_csv_keeps_blanks_and_newlines(spark, tmp_path):
+    rows = [(" a ", 1.0, 0.5, None, 0.25), ("b\nc", 0.0, 1.0, 1.0, None)]
+    report = spark.createDataFrame(rows, "algorithm string, purity double, nmi double, ri double, f_score double")
+    docs.write_metrics_csv(report, str(tmp_path / "metrics"))
+    assert sorted(map(str, docs.read_metrics_csv(spark, str(tmp_path / "metrics")).collect())) == sorted(map(str, report.collect()))
+
+
+def test_results_of_two_inputs_do_not_disturb_each_other(spark, tmp_path):
+    """All results are built first and read afterwards."""
+    from placeweave.plans import saved_clusterings as jobs
+
+    written = {}
+    for k in (1, 2):
+        folder = tmp_path / f"in{k}"
+        spark.createDataFrame(ROWS[:k], SCHEMA).write.parquet(str(folder / "cluster_runs.parquet"))
+        for job in (
+            jobs.clusters_json_scan, jobs.clusters_json_sink, jobs.clusters_csv_export,
+            jobs.clusters_ntriples_export, jobs.metrics_csv_sink,
+        ):
+            written[job.__name__, k] = job(spark, str(folder))
+    counts = {key: df.count() for key, df in written.items()}
+    assert counts == {
+        ("clusters_json_scan", 1): 1, ("clusters_json_scan", 2): 2,
+        ("clusters_json_sink", 1): 1, ("clusters_json_sink", 2): 1,
+        ("clusters_csv_export", 1): 1, ("clusters_csv_export", 2): 2,
+        ("clusters_ntriples_export", 1): 2, ("clusters_ntriples_export", 2): 4,
+        ("metrics_csv_sink", 1): 1, ("metrics_csv_sink", 2): 1,
+    }
