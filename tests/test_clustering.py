@@ -163,8 +163,10 @@ def brute_classical_mds(d, dim=2):
     return vecs[:, top] * np.sqrt(np.maximum(vals[top], 0))
 
 
-def test_mds_encode_equals_classical_mds_on_distinct_sets(spark):
-    sets = [["a", "b"], ["b", "c"], ["c"], ["a", "d", "e"], ["e"], ["b", "d"]]
+@pytest.mark.parametrize("copies", [0, 5])
+def test_mds_encode_equals_classical_mds(spark, copies):
+    """Also when several POIs share a category set."""
+    sets = [["a", "b"], ["b", "c"], ["c"], ["a", "d", "e"], ["e"], ["b", "d"]] + [["a", "b"]] * copies
     df = spark.createDataFrame([(i, s) for i, s in enumerate(sets)], POI_SCHEMA)
     n = len(sets)
     d = np.zeros((n, n))
