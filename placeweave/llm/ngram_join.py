@@ -27,11 +27,20 @@ from pyspark.sql import functions as F
 
 from placeweave.llm.blocks import in_block_pairs
 from placeweave.llm.components import connected_components
-from placeweave.llm.sketches import ROW_CELLS, SKETCH_SCHEMA, may_repeat, merged_sketch, row_cells, sketch_batches
+from placeweave.llm.sketches import (
+    ROW_CELLS,
+    SKETCH_SCHEMA,
+    count_levels,
+    may_repeat,
+    merged_sketch,
+    repeated_bits,
+    row_cells,
+    sketch_batches,
+)
 from placeweave.llm.storage import WorkTables
 from placeweave.llm.words import mixed, shingle_set
 
-FREQUENCY_CELLS = 1 << 20
+FREQUENCY_CELLS = 1 << 26
 GROUPS = 256
 LEAF = 32
 BLOCK = 2000
@@ -57,7 +66,7 @@ def linked_documents(
     """
     work = WorkTables(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
-    frequency = merged_sketch(texts.select("text").mapInArrow(_frequency_sketch(shingle_words), SKETCH_SCHEMA), FREQUENCY_CELLS)
+    frequency = merged_sketch(texts.select("text").mapInArrow(_frequency_sketch(shingle_words), SKETCH_SCHEMA), FREQUENCY_CELLS, count_levels)
     sets = work.store(
         "sets",
         texts.mapInArrow(
@@ -89,7 +98,7 @@ def linked_documents(
 def _sets_to_compare(sets: DataFrame, named: DataFrame) -> DataFrame:
     """``key, id, point``: the sets that share each key, for one key of those
     that the same sets share."""
-    repeated = merged_sketch(sets.select("keys").mapInArrow(_key_sketch, SKETCH_SCHEMA), 2 * ROW_CELLS, repeated_only=True)
+    repeated = merged_sketch(sets.select("keys").mapInArrow(_key_sketch, SKETCH_SCHEMA), 2 * ROW_CELLS, repeated_bits)
     keys = sets.select("set_a", "keys").mapInArrow(_repeated_keys(repeated), "set_a long, key long")
     mixed_set = F.xxhash64("set_a")
     lists = (
@@ -121,7 +130,8 @@ def _frequency_sketch(shingle_words: int):
 
 
 def _set_rows(shingle_words: int, threshold: Fraction, frequency: np.ndarray):
-    """Each document's set size, a 128-bit fingerprint of its set, its group counts and its rarest shingles."""
+    """Each document's set size, a 128-bit fingerprint of its set, its group counts and its rarest shingles,
+    without those that the sketch shows to be in no other document."""
 
     def set_rows(batches):
         for batch in batches:
@@ -129,8 +139,9 @@ def _set_rows(shingle_words: int, threshold: Fraction, frequency: np.ndarray):
             for ident, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found = shingle_set(text, shingle_words)
                 size = len(found)
-                rarest = np.argsort(frequency[_cells(found)], kind="stable")[: size - _ceil(threshold * size) + 1]
-                keys.append(found[rarest].view(np.int64))
+                levels = frequency[_cells(found)]
+                rarest = np.argsort(levels, kind="stable")[: size - _ceil(threshold * size) + 1]
+                keys.append(found[rarest[levels[rarest] > 0]].view(np.int64))
                 points.append(_packed(_group_counts(found)))
                 both = np.array([found.sum(dtype=np.uint64), mixed(found).sum(dtype=np.uint64)], np.uint64).view(np.int64)
                 rows.append((ident, size, *both.tolist()))

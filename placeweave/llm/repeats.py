@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.llm.sketches import ROW_CELLS, SKETCH_SCHEMA, may_repeat, merged_sketch, row_cells, sketch_batches
+from placeweave.llm.sketches import ROW_CELLS, SKETCH_SCHEMA, may_repeat, merged_sketch, repeated_bits, row_cells, sketch_batches
 from placeweave.llm.words import run_hashes, word_hashes
 
 _SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -41,7 +41,7 @@ def without_repeats(
         F.col(text_col).cast("string").alias("text"),
         F.struct(*(F.col(c) for c in carry or [id_col])).alias("row"),
     )
-    repeated = merged_sketch(texts.select("text").mapInArrow(_sketch(window), SKETCH_SCHEMA), 2 * ROW_CELLS, repeated_only=True)
+    repeated = merged_sketch(texts.select("text").mapInArrow(_sketch(window), SKETCH_SCHEMA), 2 * ROW_CELLS, repeated_bits)
     places = texts.select("id", "text").mapInArrow(_repeated_windows(window, repeated), "a long, b long, id long, start int")
     earliest = places.groupBy("a", "b").agg(F.min(F.struct("id", "start")).alias("place"))
     originals = earliest.groupBy("place.id").agg(F.collect_list("place.start").alias("originals"))

@@ -7,7 +7,7 @@ streams in.  Merged slices are of fixed total size, whatever the input.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -56,14 +56,22 @@ def _rows(cells: np.ndarray, width: int) -> pa.RecordBatch:
     )
 
 
-def merged_sketch(partials: DataFrame, width: int, repeated_only: bool = False) -> np.ndarray:
-    """The summed sketch: ``width`` counts, or with ``repeated_only`` a packed
-    bitmap of the cells counted twice or more (``width / 8`` bytes)."""
+def repeated_bits(counts: np.ndarray) -> np.ndarray:
+    """A packed bitmap of the cells counted twice or more."""
+    return np.packbits(counts >= 2, bitorder="little")
+
+
+def count_levels(counts: np.ndarray) -> np.ndarray:
+    """One byte per cell: eight levels for each doubling of its count, 0 for a count of one or none."""
+    return np.round(8 * np.log2(np.maximum(counts, 1))).astype(np.uint8)
+
+
+def merged_sketch(partials: DataFrame, width: int, summary: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The summed sketch of ``width`` cells, as the bytes that ``summary`` makes of each slice's counts."""
     per_slice = width // SLICES
 
     def row(number: int, total: np.ndarray) -> pa.RecordBatch:
-        data = np.packbits(total >= 2, bitorder="little") if repeated_only else total
-        return pa.record_batch([pa.array([number], pa.int32()), pa.array([data.tobytes()], pa.binary())], names=["slice", "data"])
+        return pa.record_batch([pa.array([number], pa.int32()), pa.array([summary(total).tobytes()], pa.binary())], names=["slice", "data"])
 
     def add(batches):
         current, total = None, np.zeros(per_slice, np.uint32)
@@ -77,11 +85,10 @@ def merged_sketch(partials: DataFrame, width: int, repeated_only: bool = False)
         if current is not None:
             yield row(current, total)
 
-    kind = np.uint8 if repeated_only else np.uint32
-    out = np.zeros(width // 8 if repeated_only else width, kind)
-    size = len(out) // SLICES
+    size = len(summary(np.zeros(per_slice, np.uint32)))
+    out = np.zeros(size * SLICES, np.uint8)
     for found in partials.repartition("slice").sortWithinPartitions("slice").mapInArrow(add, "slice int, data binary").collect():
-        out[found["slice"] * size : (found["slice"] + 1) * size] = np.frombuffer(found["data"], kind)
+        out[found["slice"] * size : (found["slice"] + 1) * size] = np.frombuffer(found["data"], np.uint8)
     return out
 
 
