@@ -44,7 +44,7 @@ FREQUENCY_CELLS = 1 << 26
 GROUPS = 256
 LEAF = 32
 BLOCK = 2000
-#: Families of up to so many sets (16 bytes each) are sent to the texts, larger tables are joined by a shuffle.
+#: Up to so many places in tasks (28 bytes each) are sent to the texts, larger tables are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 
 
@@ -77,15 +77,16 @@ def linked_documents(
     filled = sets.where("size > 0")
     named = work.store("named", filled.groupBy("set_a", "set_b").agg(F.min("id").alias("first"), F.min("point").alias("point")))
     known = work.store("known", sets.join(named.select("set_a", "set_b", "first"), ["set_a", "set_b"], "left").select("id", "size", "first"))
-    together = _sets_to_compare(sets, named)
-    possible = work.store("possible", _search(together, _possible_links(threshold), "key", "point"))
-    work.release("sets")
+    together = work.store("together", _sets_to_compare(sets))
+    points = in_block_pairs(together, "key", "set_a", BLOCK).join(named.withColumnRenamed("first", "id"), "set_a")
+    possible = work.store("possible", _search(points, _possible_links(threshold), "key", "point"))
+    work.release("sets", "together")
 
-    families = connected_components(possible).withColumnsRenamed({"node": "id", "component": "family"})
-    families = work.store("families", families)
-    if families.count() <= BROADCAST_ROWS:
-        families = F.broadcast(families)
-    links = work.store("links", _search(texts.join(families, "id"), _verified_links(shingle_words, threshold), "family", "text"))
+    families = work.store("families", connected_components(possible).withColumnsRenamed({"node": "id", "component": "family"}))
+    places = work.store("places", in_block_pairs(families, "family", "id", BLOCK))
+    if places.count() <= BROADCAST_ROWS:
+        places = F.broadcast(places)
+    links = work.store("links", _search(texts.join(places, "id"), _verified_links(shingle_words, threshold), "family", "text"))
 
     copies = known.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     components = connected_components(links.unionByName(copies))
@@ -95,9 +96,9 @@ def linked_documents(
     )
 
 
-def _sets_to_compare(sets: DataFrame, named: DataFrame) -> DataFrame:
-    """``key, id, point``: the sets that share each key, for one key of those
-    that the same sets share."""
+def _sets_to_compare(sets: DataFrame) -> DataFrame:
+    """``key, set_a``: the sets that share each key, for one key of those that the
+    same sets share."""
     repeated = merged_sketch(sets.select("keys").mapInArrow(_key_sketch, SKETCH_SCHEMA), 2 * ROW_CELLS, repeated_bits)
     keys = sets.select("set_a", "keys").mapInArrow(_repeated_keys(repeated), "set_a long, key long")
     mixed_set = F.xxhash64("set_a")
@@ -112,7 +113,7 @@ def _sets_to_compare(sets: DataFrame, named: DataFrame) -> DataFrame:
         .agg(F.min("key").alias("key"))
         .select("key")
     )
-    return keys.join(lists, "key").distinct().join(named, "set_a").select("key", F.col("first").alias("id"), "point")
+    return keys.join(lists, "key").select("key", "set_a").distinct()
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
@@ -193,11 +194,10 @@ def _unpacked(point: bytes) -> np.ndarray:
 
 
 def _search(members: DataFrame, find, group: str, data: str) -> DataFrame:
-    """Links ``a, b`` that ``find`` sees in the ``data`` of each group's members."""
+    """Links ``a, b`` that ``find`` sees in the ``data`` of the members placed in each task."""
     task = [group, "low", "high"]
     return (
-        in_block_pairs(members, group, "id", BLOCK)
-        .select(*task, "own", "id", data)
+        members.select(*task, "own", "id", data)
         .repartition(*task)
         .sortWithinPartitions(*task)
         .mapInArrow(_by_task(find), "a long, b long")
