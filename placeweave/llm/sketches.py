@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from placeweave.llm.words import mixed
 
-SKETCH_SCHEMA = "slice int, cells binary, counts binary"
+SKETCH_SCHEMA = "slice int, gaps binary"
 SLICES = 4096
 #: Cells in each of the two rows that tell repeated hashes from single ones.
 ROW_CELLS = 1 << 27
@@ -36,26 +36,30 @@ def sketch_batches(cells: Iterator[np.ndarray], width: int) -> Iterator[pa.Recor
         yield _rows(np.concatenate(waiting), width)
 
 
-def _place(per_slice: int) -> type:
-    """The smallest type that numbers the cells of a slice."""
-    return np.uint16 if per_slice <= 1 << 16 else np.uint32
-
-
 def _rows(cells: np.ndarray, width: int) -> pa.RecordBatch:
     per_slice = width // SLICES
-    cells, counts = np.unique(cells, return_counts=True)
+    cells = np.sort(cells)
     edges = np.searchsorted(cells, np.arange(SLICES + 1, dtype=np.int64) * per_slice)
     used = [k for k in range(SLICES) if edges[k] < edges[k + 1]]
     return pa.record_batch(
         [
             pa.array(used, pa.int32()),
-            pa.array([(cells[edges[k] : edges[k + 1]] - k * per_slice).astype(_place(per_slice)).tobytes() for k in used], pa.binary()),
-            pa.array([counts[edges[k] : edges[k + 1]].astype(np.uint32).tobytes() for k in used], pa.binary()),
+            pa.array([_gaps(cells[edges[k] : edges[k + 1]] - np.uint32(k * per_slice)) for k in used], pa.binary()),
         ],
-        names=["slice", "cells", "counts"],
+        names=["slice", "gaps"],
     )
 
 
+def _gaps(places: np.ndarray) -> bytes:
+    """Sorted places as steps from one to the next, all lowest bytes first: the
+    higher bytes are mostly zero and vanish when the shuffle compresses them."""
+    return np.diff(places, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _places(gaps: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(gaps, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel())
+
+
 def repeated_bits(counts: np.ndarray) -> np.ndarray:
     """A packed bitmap of the cells counted twice or more."""
     return np.packbits(counts >= 2, bitorder="little")
@@ -76,12 +80,12 @@ def merged_sketch(partials: DataFrame, width: int, summary: Callable[[np.ndarray
     def add(batches):
         current, total = None, np.zeros(per_slice, np.uint32)
         for batch in batches:
-            for number, cells, counts in zip(*(batch.column(k).to_pylist() for k in range(3))):
+            for number, gaps in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 if number != current:
                     if current is not None:
                         yield row(current, total)
                     current, total = number, np.zeros(per_slice, np.uint32)
-                total[np.frombuffer(cells, _place(per_slice))] += np.frombuffer(counts, np.uint32)
+                np.add.at(total, _places(gaps), np.uint32(1))
         if current is not None:
             yield row(current, total)
 
