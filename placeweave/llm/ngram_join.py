@@ -40,7 +40,7 @@ from placeweave.llm.sketches import (
 from placeweave.llm.storage import WorkTables
 from placeweave.llm.words import mixed, shingle_set
 
-FREQUENCY_CELLS = 1 << 26
+FREQUENCY_CELLS = 1 << 25
 GROUPS = 256
 LEAF = 32
 BLOCK = 2000
@@ -66,11 +66,11 @@ def linked_documents(
     """
     work = WorkTables(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
-    frequency = merged_sketch(texts.select("text").mapInArrow(_frequency_sketch(shingle_words), SKETCH_SCHEMA), FREQUENCY_CELLS, count_levels)
+    counted = texts.select("text").mapInArrow(_frequency_sketch(shingle_words), SKETCH_SCHEMA)
     sets = work.store(
         "sets",
         texts.mapInArrow(
-            _set_rows(shingle_words, threshold, frequency),
+            _set_rows(shingle_words, threshold, merged_sketch(counted, FREQUENCY_CELLS, count_levels)),
             "id long, size long, set_a long, set_b long, point binary, keys array<long>",
         ),
     )

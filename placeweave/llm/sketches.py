@@ -91,8 +91,9 @@ def merged_sketch(partials: DataFrame, width: int, summary: Callable[[np.ndarray
 
     size = len(summary(np.zeros(per_slice, np.uint32)))
     out = np.zeros(size * SLICES, np.uint8)
-    for found in partials.repartition("slice").sortWithinPartitions("slice").mapInArrow(add, "slice int, data binary").collect():
-        out[found["slice"] * size : (found["slice"] + 1) * size] = np.frombuffer(found["data"], np.uint8)
+    found = partials.repartition("slice").sortWithinPartitions("slice").mapInArrow(add, "slice int, data binary").toArrow()
+    for number, data in zip(found["slice"].to_pylist(), found["data"]):
+        out[number * size : (number + 1) * size] = np.frombuffer(data.as_buffer(), np.uint8)
     return out
 
 
