@@ -25,6 +25,8 @@ SURE = 0.98
 KEEP_FROM = 0.25
 _SLOTS = 64
 _WEAK = 100
+#: Rows that training turns into double precision at a time.
+_BLOCK = 1000
 
 #: Kind of each byte: letters by case, digits, bytes of other scripts, and white space; each punctuation mark is its own kind.
 _KINDS = np.zeros(256, np.int64)
@@ -59,15 +61,23 @@ def metadata_features(values: list) -> np.ndarray:
     return out
 
 
-def fit(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Logistic regression by Newton steps; the last weight is the constant."""
-    x = np.hstack([features, np.ones((len(features), 1))])
-    weights, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
+def _blocks(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, len(rows) // _BLOCK + 1)
+
+
+def fit(features: np.ndarray, labels: np.ndarray, rows: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+    """Logistic regression on some rows by Newton steps, a block of rows at a time;
+    the last weight is the constant."""
+    weights, penalty = np.zeros(features.shape[1] + 1), np.full(features.shape[1] + 1, ridge)
     penalty[-1] = 1e-6
     for _ in range(12):
-        p = probability(x @ weights)
-        curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty)
-        step = np.linalg.solve(curve, x.T @ (p - labels) + penalty * weights)
+        slope, curve = penalty * weights, np.diag(penalty)
+        for some in _blocks(rows):
+            x = np.hstack([features[some], np.ones((len(some), 1))])
+            p = probability(x @ weights)
+            slope += x.T @ (p - labels[some])
+            curve += (x * (p * (1 - p))[:, None]).T @ x
+        step = np.linalg.solve(curve, slope)
         weights -= step
         if np.abs(step).max() < 1e-6:
             break
@@ -82,6 +92,10 @@ def _score(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.clip(features @ weights[:-1] + weights[-1], -30, 30)
 
 
+def _scores(view: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.concatenate([_score(view[some], weights) for some in _blocks(rows)])
+
+
 def co_train(views: list[np.ndarray], labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Weights of each view and of their combination.
 
@@ -94,15 +108,15 @@ def co_train(views: list[np.ndarray], labels: np.ndarray) -> tuple[list[np.ndarr
         weights = []
         for view, own in zip(views, taught):
             rows = np.concatenate([seeds, pool[own[pool] >= 0]])
-            weights.append(fit(view[rows], own[rows]))
+            weights.append(fit(view, own, rows))
         if turn == ROUNDS:
             break
         for view, own, other in zip(views, weights, reversed(taught)):
-            sure = probability(_score(view[pool], own))
+            sure = probability(_scores(view, own, pool))
             other[pool[sure >= SURE]] = 1
             other[pool[sure <= 1 - SURE]] = 0
-    scores = np.stack([_score(view[held_out], own) for view, own in zip(views, weights)], axis=1)
-    return weights, fit(scores, labels[held_out].astype(float), ridge=0.1)
+    scores = np.stack([_scores(view, own, held_out) for view, own in zip(views, weights)], axis=1)
+    return weights, fit(scores, labels[held_out].astype(float), np.arange(len(scores)), ridge=0.1)
 
 
 def quality_scores(
@@ -134,11 +148,15 @@ def quality_scores(
     chosen = known.orderBy(*order).limit(labelled)
     unlabelled = source.select("id").where("id is not null").join(known, "id", "left_anti").withColumn("label", F.lit(-1)).orderBy(*order).limit(pool)
     examples = source.join(F.broadcast(chosen.unionByName(unlabelled)), "id").mapInArrow(_examples, "id long, label int, text array<float>, metadata array<float>")
-    table = examples.toArrow().sort_by("id").combine_chunks()
-    given = table["label"].to_numpy()
+    table = examples.toArrow()
+    by_id = np.argsort(table["id"].to_numpy(), kind="stable")
+    given = table["label"].to_numpy()[by_id]
     model = None
     if {0, 1} <= set(given[given >= 0][::4].tolist()) and {0, 1} <= set(np.delete(given[given >= 0], slice(None, None, 4)).tolist()):
-        model = co_train([np.stack(table[c].to_numpy(zero_copy_only=False)).astype(float) for c in ("text", "metadata")], given)
+        views = [np.concatenate([c.flatten().to_numpy() for c in table[v].chunks]).reshape(len(given), -1)[by_id] for v in ("text", "metadata")]
+        del table
+        model = co_train(views, given)
+        del views
 
     def score(batches):
         for batch in batches:
