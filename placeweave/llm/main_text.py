@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 LABELLED_PAGES = 500
 
 #: Elements whose content is no text of the page.
-HIDDEN = "script style noscript template head iframe object svg select textarea button form".split()
-#: Elements around the article, and words in class, id or role that mark such parts.
+HIDDEN = "script style noscript template head iframe object svg select textarea button".split()
+#: Elements around the article, and words in class, id or role that mark such parts, as forms do.
 ASIDE = "nav footer aside menu dialog".split()
 ASIDE_WORDS = (
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent cookie cookies "
@@ -33,6 +33,16 @@ BLOCKS = (
     "address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
     "hr li main menu nav ol p pre section summary table tr ul"
 ).split()
+#: What a word counts for each mark around it when the part that holds the article is sought.
+MARKED = 0.2
+#: Elements that an opening tag ends where their own end tag is left out, and those that keep them open.
+_ENDS = {
+    **{name: ({"p"}, {"table", "td", "th", "button", "object"}) for name in BLOCKS if name not in ("body", "li", "dd", "dt", "summary", "tr")},
+    "li": ({"li", "p"}, {"ul", "ol", "menu", "table", "td", "th"}),
+    **dict.fromkeys(("dd", "dt"), ({"dd", "dt", "p"}, {"dl", "table", "td", "th"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table", "tr"})),
+    **dict.fromkeys(("tr", "tbody", "tfoot"), ({"tr"}, {"table"})),
+}
 VOID = "area base br col embed hr img input link meta param source track wbr".split()
 
 _TOKEN = re.compile(
@@ -43,37 +53,73 @@ _TOKEN = re.compile(
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
-def page_tokens(page: str):
+def page_tokens(page: str) -> list[tuple[str | None, str, bool, bool]]:
     """``tag, text, aside, labelled``: a tag (``/p`` at its end) or else a stretch of text.
 
     ``aside`` marks what lies in hidden elements or in parts around an article, and
-    ``labelled`` what lies in an ``article`` or ``main`` element.
+    ``labelled`` what lies in an ``article`` or ``main`` element.  Themes also put such
+    marks on wrappers of the whole page, so those around the part with the most words
+    do not count; each mark lowers what words weigh there, unless an article begins inside.
     """
-    open_tags: list[tuple[str, bool, bool]] = [("", False, False)]
+    tokens, marks, weights = [], [()], [0.0]
+    # Name, whether dropped, number of the marked part, whether labelled, whether labelled since the last mark.
+    open_tags: list[tuple[str, bool, int, bool, bool]] = [("", False, 0, False, False)]
+
+    def add_text(text: str) -> None:
+        _, dropped, part, labelled, article = open_tags[-1]
+        tokens.append((None, text, dropped, part, labelled))
+        if not dropped:
+            depth = len(marks[part])
+            weights[part] += len(text.split()) * MARKED ** (min(depth, 1) - 1 if article else depth)
+
     at = 0
     for match in _TOKEN.finditer(page):
         if match.start() > at:
-            yield None, page[at : match.start()], *open_tags[-1][1:]
+            add_text(page[at : match.start()])
         at = match.end()
         name = (match["name"] or "").lower()
         if not name:
             continue
         if match["end"]:
             depth = next((k for k in range(len(open_tags) - 1, 0, -1) if open_tags[k][0] == name), 0)
-            aside, labelled = open_tags[depth][1:] if depth else open_tags[-1][1:]
+            tokens.append(("/" + name, "", *open_tags[depth or -1][1:4]))
             if depth and not (name not in BLOCKS and any(tag in BLOCKS for tag, *_ in open_tags[depth:])):
                 del open_tags[depth:]
-            yield "/" + name, "", aside, labelled
             continue
-        _, aside, labelled = open_tags[-1]
-        words = {w for m in _MARKS.finditer(match["rest"]) for w in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())}
-        labelled = labelled or name in ("article", "main")
-        aside = aside or name in HIDDEN or name in ASIDE or name == "header" and not labelled or name not in ("html", "body", "article", "main") and not words.isdisjoint(ASIDE_WORDS)
-        yield name, "", aside, labelled
+        _end_implied(open_tags, name)
+        _, dropped, part, labelled, article = open_tags[-1]
+        if name in ("article", "main"):
+            article = article or not labelled
+            labelled = True
+        dropped = dropped or name in HIDDEN or name in ASIDE or name == "header" and not labelled
+        if not dropped and name not in ("html", "body", "article", "main"):
+            words = {w for m in _MARKS.finditer(match["rest"]) for w in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())}
+            found = words.intersection(ASIDE_WORDS) | {name}.intersection(["form"])
+            if found:
+                marks.append((*marks[part], frozenset(found)))
+                weights.append(0.0)
+                part, article = len(marks) - 1, False
+        tokens.append((name, "", dropped, part, labelled))
         if name not in VOID and not match["rest"].endswith("/"):
-            open_tags.append((name, aside, labelled))
+            open_tags.append((name, dropped, part, labelled, article))
     if at < len(page):
-        yield None, page[at:], *open_tags[-1][1:]
+        add_text(page[at:])
+    # Builders wrap each paragraph alike, so parts with the same marks stand or fall together.
+    chosen = marks[weights.index(max(weights))]
+    aside = [chosen[: len(m)] != m for m in marks]
+    return [(tag, text, dropped or aside[part], labelled) for tag, text, dropped, part, labelled in tokens]
+
+
+def _end_implied(open_tags: list[tuple], name: str) -> None:
+    """Close the elements that end where ``name`` opens."""
+    ended, keepers = _ENDS.get(name, ((), ()))
+    for k in range(len(open_tags) - 1, 0, -1):
+        if open_tags[k][0] in keepers:
+            break
+        if open_tags[k][0] in ended:
+            del open_tags[k:]
+            if name not in ("li", "dd", "dt"):
+                break
 
 
 def tag_weights(pages: list[str]) -> dict[str | None, float]:
@@ -103,7 +149,7 @@ def tag_weights(pages: list[str]) -> dict[str | None, float]:
 
 def extract(page: str | None, weights: dict[str | None, float]) -> str:
     """The blocks of the best region, one per line."""
-    tokens = list(page_tokens(page or ""))
+    tokens = page_tokens(page or "")
     best = score = 0.0
     start = first = last = 0
     for k, (tag, text, aside, _) in enumerate(tokens):

@@ -71,3 +71,20 @@ def test_main_text_of_pages(spark):
     text = "A & B\nFirst bold text.\nSecond one here."
     assert sorted(found) == [(1, text), (1, text), (2, ""), (3, ""), (4, ""), (5, "plain words < only")]
     assert main_text.main_texts(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body><div class='content-sidebar-wrap'><main><p>{}</p></main><div class='sidebar'><p>Other posts</p></div></div></body>",
+        "<body><div class='widget Blog'><div class='post'><p>{}</p></div></div><div class='sidebar'><div class='widget'>Other posts</div></div></body>",
+        "<body><form id='page'><div><p>{}</p></div><div class='ad'>Buy now</div></form></body>",
+        "<body><div><p class='ad'>Buy now<p>{}</div></body>",
+        "<body><ul><li class='ad'>Buy now<li>{}</ul></body>",
+        "<body><div class='x-widget'><h1>{}</h1></div><section class='comments'><p>Nice post!</p></section></body>",
+        "<body><main><p>{}</p><section class='comments'><article><p>" + "Nice post! " * 40 + "</p></article></section></main></body>",
+    ],
+)
+def test_marked_wrappers_keep_their_article(page):
+    text = "The river rose in the night and the old bridge was closed until the morning."
+    assert main_text.extract(page.format(text), {None: 0.5, "p": -0.1}) == text
