@@ -10,79 +10,147 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Licence sentences as they read in lower case with single blanks for everything but letters and digits.
-SENTENCES = {
-    "released under the mit license": "mit-notice",
-    "licensed under the mit license": "mit-notice",
-    "this project is licensed under the mit license": "mit-notice",
-    "distributed under the mit license": "mit-notice",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit-grant",
-    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-condition",
-    "licensed under the apache license version 2 0": "apache-notice",
-    "licensed under the apache license version 2 0 the license": "apache-notice",
-    "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license": "apache-notice",
-    "you may not use this file except in compliance with the license": "apache-compliance",
-    "this work is licensed under the gnu general public license version 3": "gpl-3-notice",
-    "this program is licensed under the gnu general public license version 3": "gpl-3-notice",
-    "licensed under the gnu general public license version 3": "gpl-3-notice",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl-3-grant",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl-2-grant",
-    "licensed under cc by nc 4 0": "cc-by-nc-notice",
-    "this work is licensed under cc by nc 4 0": "cc-by-nc-notice",
-    "licensed under cc by 4 0": "cc-by-notice",
-    "this work is licensed under cc by 4 0": "cc-by-notice",
-    "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-grant",
-    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
-    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-names",
-    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
-    "all rights reserved": "reserved",
+_WORD = r"[\p{L}\p{N}]+"
+_THING = (
+    "(?:app|application|article|code|content|data|dataset|document|documentation|extension|file|font|library|material|module|package|page|plugin"
+    "|program|project|repository|script|site|software|source|text|tool|website|work)s?"
+)
+_LEAD = (
+    rf"(?:(?:all|my|our|the|these|this) (?:{_THING} )+(?:is|are) |it is )?(?:dual |hereby |made )?(?:available|distributed|licensed|provided|published|released) "
+    "under (?:an? |the )?(?:terms (?:and conditions )?of (?:an? |the )?)?"
+)
+_TAIL = (
+    "(?: licen[cs]e)?(?: the license)?(?: or (?:at your option )?(?:any )?later(?: version)?)?"
+    "(?: (?:as )?found in the license file(?: in the root directory of this source tree)?)?"
+)
+_GNU = {
+    "gpl": ("GPL", "(?:general public license|gpl)", ("2", "3")),
+    "lgpl": ("LGPL", "(?:(?:lesser|library) general public license|lgpl)", ("2", "2.1", "3")),
+    "agpl": ("AGPL", "(?:affero general public license|agpl)", ("3",)),
 }
+_COMMONS = {
+    "by": "attribution",
+    "by-sa": "attribution share ?alike",
+    "by-nc": "attribution non ?commercial",
+    "by-nd": "attribution no ?deriv(?:ative)?s",
+    "by-nc-sa": "attribution non ?commercial share ?alike",
+    "by-nc-nd": "attribution non ?commercial no ?deriv(?:ative)?s",
+}
+
+
+def _version(number: str) -> str:
+    return "(?: ?v ?| version | )" + number.replace(".", " ") + ("" if "." in number else "(?: 0)?")
+
+
+def _named() -> dict[str, tuple[str, str]]:
+    """Licence and pattern of its name, by the beginning of its identifiers."""
+    names = {
+        "mit": ("MIT", "(?:mit|expat)(?: license mit)?"),
+        "apache": ("Apache-2.0", f"apache(?: software)?(?: license)?{_version('2.0')}"),
+        "mpl-2": ("MPL-2.0", f"(?:mozilla public license|mpl){_version('2.0')}"),
+        "epl-2": ("EPL-2.0", f"(?:eclipse public license|epl){_version('2.0')}"),
+        "bsd-2": ("BSD-2-Clause", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
+        "bsd-3": ("BSD-3-Clause", "(?:bsd 3 clause|3 clause bsd|(?:modified|new|revised) bsd)"),
+        "isc": ("ISC", "isc"),
+        "cc0": ("CC0-1.0", "(?:cc0|creative commons (?:cc0|zero))(?: 1 0)?(?: universal)?(?: public domain dedication)?"),
+    }
+    for key, (short, name, versions) in _GNU.items():
+        for v in versions:
+            names[f"{key}-{v}"] = (f"{short}-{v if '.' in v else v + '.0'}", f"(?:gnu )?{name}{_version(v)}")
+    for key, name in _COMMONS.items():
+        for v in ("2.0", "2.5", "3.0", "4.0"):
+            names[f"cc-{key}" if v == "4.0" else f"cc-{key}-{v}"] = (
+                f"CC-{key.upper()}-{v}",
+                f"(?:cc {key.replace('-', ' ')}|creative commons {name}(?: cc {key.replace('-', ' ')})?) {v.replace('.', ' ')}(?: international| unported| generic)?",
+            )
+    return names
+
 
-#: Licence and the sentence identifiers of a rule, in order; of two rules that share a beginning the longer one counts.
+def _sentences() -> dict[str, str]:
+    found = {f"{key}-notice": f"{_LEAD}{name}{_TAIL}" for key, (_, name) in _named().items()}
+    found["apache-notice"] += "(?: you may not use this (?:file|software|work) except in compliance with the license)?"
+    for key, (_, name, versions) in _GNU.items():
+        for v in versions:
+            number, later = v.replace(".", " "), "(?: or at your option any later version)?"
+            found[f"{key}-{v}-grant"] = (
+                f"(?:{_WORD} ){{1,8}}(?:is|are) free software you can redistribute it and or modify it under the terms of the gnu {name} "
+                f"(?:as published by the free software foundation (?:either )?version {number}(?: of the license)?{later}"
+                f"|version {number} (?:only )?as published by the free software foundation)"
+            )
+            found[f"{key}-{v}-title"] = f"gnu {name} version {number}(?: \\d+)? (?:february|june|november) \\d+"
+    return found | {
+        "apache-title": "apache license version 2 0 january 2004",
+        "apache-compliance": "you may not use this file except in compliance with the license",
+        "mpl-2-title": "mozilla public license version 2 0",
+        "mpl-2-grant": f"this source code form is subject to the terms of the mozilla public license{_version('2.0')}",
+        "epl-2-title": "eclipse public license v 2 0",
+        "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
+        "mit-condition": "the above copyright notice and this permission notice(?: including the next paragraph)? shall be included in all copies or substantial portions of the software",
+        "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+        "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
+        "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution(?: and)?",
+        "bsd-advertising": "all advertising materials mentioning features or use of this software must display the following acknowledge?ment(?: this product includes software developed by [^¶]{1,200}?)?",
+        "bsd-names": r"neither the names? of (?:[\p{L}\p{N}¶]+ ){1,16}nor the names of (?:its|their|any) contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+        "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+        "unlicense-grant": "this is free and unencumbered software released into the public domain",
+        "reserved": f"(?:copyright (?:{_WORD} ){{1,12}})?all rights reserved",
+    }
+
+
+#: Identifiers of licence sentences, and how these read in lower case with single blanks for everything but
+#: letters and digits, as regular expressions without capturing groups.
+SENTENCES = _sentences()
+
+#: Licence and the sentence identifiers of a rule, in order; where one rule begins another, the longer one counts.
 RULES = [
-    ("MIT", ["mit-notice"]),
+    *((licence, [f"{key}-notice"]) for key, (licence, _) in _named().items()),
+    *((_named()[key.rsplit("-", 1)[0]][0], [key]) for key in SENTENCES if key[:3] in ("gpl", "lgp", "agp", "mpl", "epl") and not key.endswith("-notice")),
     ("MIT", ["mit-grant", "mit-condition"]),
-    ("Apache-2.0", ["apache-notice"]),
-    ("GPL-3.0", ["gpl-3-notice"]),
-    ("GPL-3.0", ["gpl-3-grant"]),
-    ("GPL-2.0", ["gpl-2-grant"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
-    ("CC-BY-4.0", ["cc-by-notice"]),
+    ("Apache-2.0", ["apache-title"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("ISC", ["isc-grant"]),
+    ("Unlicense", ["unlicense-grant"]),
     ("All rights reserved", ["reserved"]),
 ]
 
-#: A sentence ends after a stop, or at a line break before a capitalised word or a blank line.
-_BREAK = r"(?<=[.!?])\s+|\s*\n(?=[^\p{L}\n]*\p{Lu}(?:\P{Lu}|$))|\n\s*\n"
+#: A sentence ends after a stop (not that of "v. 2") or at a blank line, which comment marks may fill.
+_BREAK = r"(?<=[.!?])(?<!\b[vV]\.)\s+|\n[^\p{L}\p{N}\n]*(?=\n)"
+#: It may also end at a line break before a capital letter, unless a licence sentence goes on there.
+_LINE = r"\n(?=[^\p{L}\n]*\p{Lu})"
 
 
-def sentence_ids(text: Column) -> Column:
+def sentence_ids(text: Column, sentences: dict[str, str] = SENTENCES) -> Column:
     """Identifiers of the licence sentences of a text, in order."""
-    known = F.create_map(*(F.lit(x) for pair in SENTENCES.items() for x in pair))
-    longest, shortest = max(map(len, SENTENCES)), min(map(len, SENTENCES))
-    # A list mark or a run of dashes may lengthen a sentence, so the bound above is loose.
-    likely = F.filter(F.split(text, _BREAK), lambda s: F.length(s).between(shortest, 2 * longest) & s.rlike("(?i)licen[cs]e|rights|permi|redistrib|copyright"))
-    plain = F.transform(likely, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
-    return F.filter(F.transform(plain, lambda s: known[F.regexp_replace(s, r"^\d+ ", "")]), lambda s: s.isNotNull())
+    marked = F.regexp_replace(F.regexp_replace(text, _BREAK, " ¶ "), _LINE, " ↵ ")
+    plain = F.concat(F.lit("¶ "), F.regexp_replace(F.lower(marked), r"[^\p{L}\p{N}¶↵]+", " "), F.lit(" ¶"))
+    known = "|".join(sentences.values()).replace(" ", "(?: ↵)* ")
+    found = F.regexp_extract_all(plain, F.lit(rf"[¶↵] +(?:(?:\d+|[a-h]|[ivx]+) )?({known})(?= +[¶↵])"), F.lit(1))
+
+    def named(sentence: Column) -> Column:
+        joined = F.regexp_replace(sentence, " ↵", "")
+        return F.coalesce(*(F.when(joined.rlike(f"^(?:{pattern})$"), F.lit(name)) for name, pattern in sentences.items()))
+
+    return F.transform(found, named)
 
 
-def licence_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def licence_scan(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sentences: dict[str, str] = SENTENCES, rules: list[tuple[str, list[str]]] = RULES
+) -> DataFrame:
     """``id, sentence_ids, licences`` for every row.
 
     ``licences`` lists the licences whose rules match, each once, and is empty for
     texts without any and for null and empty texts.  Repeated rows and null ids are
     kept as they are.
     """
-    scanned = docs.select(F.col(id_col).alias("id"), sentence_ids(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("sentence_ids"))
-    sequence = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
+    scanned = docs.select(F.col(id_col).alias("id"), sentence_ids(F.coalesce(F.col(text_col).cast("string"), F.lit("")), sentences).alias("sentence_ids"))
+    sequence = F.concat(F.lit("<"), F.array_join("sentence_ids", "><"), F.lit(">"))
     matches = []
-    for licence, rule in RULES:
-        found = sequence.contains(f" {' '.join(rule)} ")
-        for _, longer in RULES:
+    for licence, rule in rules:
+        found = sequence.contains(f"<{'><'.join(rule)}>")
+        for _, longer in rules:
             if len(longer) > len(rule) and longer[: len(rule)] == rule:
-                found &= ~sequence.contains(f" {' '.join(longer)} ")
+                found &= ~sequence.contains(f"<{'><'.join(longer)}>")
         matches.append(F.when(found, licence))
     return scanned.withColumn("licences", F.array_distinct(F.filter(F.array(*matches), lambda m: m.isNotNull())))

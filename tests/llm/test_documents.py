@@ -157,6 +157,43 @@ def test_licence_rules(spark):
     assert found == {1: ["MIT"], 2: [], 3: ["Apache-2.0", "All rights reserved"], 4: [], 5: [], 6: ["GPL-3.0"], 7: []}
 
 
+MIT = """The MIT License (MIT)
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the
+"Software"), to deal in the Software without restriction, including
+without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to
+permit persons to whom the Software is furnished to do so, subject to
+the following conditions:
+
+The above copyright notice and this permission notice shall be
+included in all copies or substantial portions of the Software.
+"""
+GNU = "# Tool is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n# the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version.\n"
+
+
+@pytest.mark.parametrize("end", ["", "\nMore text follows.", "\n\nMore text"])
+def test_licence_texts_as_they_are_wrapped(spark, end):
+    texts = {
+        MIT: ["MIT"],
+        "This software is released under the MIT License.": ["MIT"],
+        "Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported License.": ["CC-BY-NC-3.0"],
+        "This program is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        GNU.format("General Public License", "2"): ["GPL-2.0"],
+        GNU.format("Lesser General Public License", "2.1"): ["LGPL-2.1"],
+        GNU.format("Affero General Public License", "3"): ["AGPL-3.0"],
+        "                   GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n": ["LGPL-3.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed": ["MPL-2.0"],
+        'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.': ["Apache-2.0"],
+        "This is not licensed under the MIT License.": [],
+        "We ask whether it is licensed under the MIT License.": [],
+    }
+    rows = [(k, text + end) for k, text in enumerate(texts)]
+    found = {r["id"]: r["licences"] for r in licences.licence_scan(table(spark, rows)).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
 def test_empty_tables(spark):
     none = table(spark, [(1, "x")]).limit(0)
     files = os.environ["TOKENIZER_DIR"]
