@@ -101,7 +101,7 @@ def _sentences() -> dict[str, str]:
 #: letters and digits, as regular expressions without capturing groups.
 SENTENCES = _sentences()
 
-#: Licence and the sentence identifiers of a rule, in order; where one rule begins another, the longer one counts.
+#: Licence and the sentence identifiers of a rule, in order; where one rule begins another, the longer one counts in that place.
 RULES = [
     *((licence, [f"{key}-notice"]) for key, (licence, _) in _named().items()),
     *((_named()[key.rsplit("-", 1)[0]][0], [key]) for key in SENTENCES if key[:3] in ("gpl", "lgp", "agp", "mpl", "epl") and not key.endswith("-notice")),
@@ -135,6 +135,10 @@ def sentence_ids(text: Column, sentences: dict[str, str] = SENTENCES) -> Column:
     return F.transform(found, named)
 
 
+def _joined(rule: list[str]) -> str:
+    return f"<{'><'.join(rule)}>"
+
+
 def licence_scan(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sentences: dict[str, str] = SENTENCES, rules: list[tuple[str, list[str]]] = RULES
 ) -> DataFrame:
@@ -148,9 +152,9 @@ def licence_scan(
     sequence = F.concat(F.lit("<"), F.array_join("sentence_ids", "><"), F.lit(">"))
     matches = []
     for licence, rule in rules:
-        found = sequence.contains(f"<{'><'.join(rule)}>")
-        for _, longer in rules:
-            if len(longer) > len(rule) and longer[: len(rule)] == rule:
-                found &= ~sequence.contains(f"<{'><'.join(longer)}>")
+        left = sequence
+        for longer in sorted((r for _, r in rules if len(r) > len(rule) and r[: len(rule)] == rule), key=len, reverse=True):
+            left = F.replace(left, F.lit(_joined(longer)), F.lit("<>"))
+        found = left.contains(_joined(rule))
         matches.append(F.when(found, licence))
     return scanned.withColumn("licences", F.array_distinct(F.filter(F.array(*matches), lambda m: m.isNotNull())))

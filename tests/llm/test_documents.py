@@ -194,6 +194,20 @@ def test_licence_texts_as_they_are_wrapped(spark, end):
     assert found == dict(enumerate(texts.values()))
 
 
+def test_both_bsd_licences_in_one_text(spark):
+    two = (
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n"
+        "1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following disclaimer.\n"
+        "2. Redistributions in binary form must reproduce the above copyright notice,\n   this list of conditions and the following disclaimer in the documentation\n"
+        "   and/or other materials provided with the distribution.\n"
+    )
+    three = two + "3. Neither the name of Tools Inc. nor the names of its contributors may be used to endorse or promote products\n   derived from this software without specific prior written permission.\n"
+    rows = [(1, two), (2, three), (3, f"{three}\n{two}"), (4, f"{two}\n{three}")]
+    found = {r["id"]: r["licences"] for r in licences.licence_scan(table(spark, rows)).collect()}
+    both = ["BSD-3-Clause", "BSD-2-Clause"]
+    assert found == {1: both[1:], 2: both[:1], 3: both, 4: both}
+
+
 def test_empty_tables(spark):
     none = table(spark, [(1, "x")]).limit(0)
     files = os.environ["TOKENIZER_DIR"]
