@@ -92,11 +92,12 @@ def _search(rows: DataFrame, ids: np.ndarray, queries: np.ndarray, scale: int, k
     bound = np.sqrt((queries**2).sum(axis=1)).max() * longest
     exact = bool(bound < _EXACT)
     low, width = np.full(len(ids), -int(bound) - 1), 2 * int(bound) + 3
+    end = low + width
     wanted = np.full(len(ids), k)
     few = np.zeros(len(ids), bool)
     while width > 1:
         step = -(-width // BINS)
-        parts = rows.mapInArrow(_histogram(queries, ids, scale, exact, low, width, wanted), "query int, bin int, n long")
+        parts = rows.mapInArrow(_histogram(queries, ids, scale, exact, low, end, step, wanted), "query int, bin int, n long")
         table = parts.groupBy("query", "bin").agg(F.sum("n").alias("n")).toArrow()
         histogram = np.zeros((len(ids), BINS), np.int64)
         histogram[table["query"].to_numpy(), table["bin"].to_numpy()] = table["n"].to_numpy()
@@ -106,23 +107,24 @@ def _search(rows: DataFrame, ids: np.ndarray, queries: np.ndarray, scale: int, k
         each = np.arange(len(ids))
         wanted = wanted - (at_least[each, chosen] - histogram[each, chosen])
         low, width = low + chosen * step, step
+        # The last bin may be narrower; what lies beyond it counted as higher already.
+        end = np.minimum(end, low + step)
     low[few] = _OWN
     kept = rows.mapInArrow(_winners(queries, ids, scale, exact, low, wanted), "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 
-def _histogram(queries, ids, scale, exact, low, width, wanted):
-    """Counts of each query's scores in ``BINS`` bins over ``width`` from ``low``.  Bins
+def _histogram(queries, ids, scale, exact, low, end, step, wanted):
+    """Counts of each query's scores from ``low`` to below ``end`` in bins of ``step``.  Bins
     below a task's own ``wanted``-th score cannot hold the global one and are left out."""
-    step = -(-width // BINS)
 
     def histogram(batches):
         counts = np.zeros(len(ids) * BINS, np.int64)
         base = (np.arange(len(ids)) * BINS)[:, None]
         for _, scores in _scored(batches, queries, ids, scale, exact):
             above = scores - low[:, None]
-            inside = (scores >= low[:, None]) & (above < width)
+            inside = (scores >= low[:, None]) & (scores < end[:, None])
             counts += np.bincount((base + above // step)[inside], minlength=len(counts))
         counts = counts.reshape(-1, BINS)
         above = counts[:, ::-1].cumsum(axis=1)[:, ::-1] - counts

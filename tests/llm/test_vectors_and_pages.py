@@ -37,6 +37,13 @@ def test_top_scores_equal_brute_force(spark):
     assert top_scores.top_inner_products(few.limit(0)).count() == 0
 
 
+def test_top_scores_beside_a_very_long_vector(spark):
+    # The long vector makes bins wide, and the 20th score lies at the very end of a bin.
+    rows = [(0, [1 / 64, 0.0]), (500, [0.0, 40001 / 64])] + [(x, [x / 64, 0.0]) for x in range(1, 81)]
+    found = top_scores.top_inner_products(vectors(spark, rows), query_every=1000).collect()
+    assert sorted((r["rank"], r["id"], r["score"]) for r in found) == [(k + 1, 80 - k, 80 - k) for k in range(20)]
+
+
 @pytest.mark.parametrize("block", [1024, 9])
 def test_similar_vectors_against_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(caps, "BLOCK", block)
