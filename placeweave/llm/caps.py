@@ -4,7 +4,8 @@ A filter is a random direction; a vector belongs to it when their inner product
 is high, and similar vectors belong to common filters.  Directions are products of
 two codebooks, one for each half of the (randomly rotated) dimensions, so a few
 hundred codes give tens of thousands of directions, and all that a vector exceeds
-are listed from the two sorted lists of code products.  Vectors are compared
+are listed from the two sorted lists of code products.  Directions that share codes
+catch or miss a pair together, so several sets with their own rotation and codes are used.  Vectors are compared
 within each filter only, and every link is counted in the first filter that both
 ends share.
 """
@@ -24,7 +25,11 @@ from placeweave.llm.storage import WorkTables
 from placeweave.llm.vectors import as_wide, usable_rows
 
 MEMBERS = 64
-SHARED = 12.0
+#: Filters of a set that vectors at the threshold share on average.
+SHARED = 2.0
+#: Part of such pairs that may share no filter of any set, and how many random ones measure it.
+MISSED = 0.01
+TRIALS = 2000
 BLOCK = 1024
 
 
@@ -32,8 +37,8 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "v
     """``id, n_links, component`` for every vector.
 
     Vectors link when their cosine is ``threshold`` or more; ``n_links`` counts the
-    linked vectors found and ``component`` is the smallest id they reach.  Vectors at
-    the threshold share ``SHARED`` filters on average, so few links are missed, and no
+    linked vectors found and ``component`` is the smallest id they reach.  Of
+    links at the threshold about ``MISSED`` are missed, of closer ones fewer, and no
     link is below the threshold.  Vectors that are null, empty, zero or hold null or
     non-finite components link with nothing.  Shorter vectors count as filled up with
     zeros.  Rows with a null id are left out; repeated rows of an id are one vector,
@@ -84,10 +89,10 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
 
 
 class CapFilters:
-    """Random product directions, as many as ``count`` vectors need.
+    """Sets of random product directions, as many as ``count`` vectors need.
 
-    The cap height lets about ``MEMBERS`` unrelated vectors into each filter, and the
-    number of filters makes vectors at the threshold share ``SHARED`` on average.
+    The cap height lets about ``MEMBERS`` unrelated vectors into each filter.  Sets are
+    added until no more than ``MISSED`` of random pairs at the threshold share no filter.
     """
 
     def __init__(self, width: int, count: int, threshold: float, seed: int):
@@ -96,26 +101,38 @@ class CapFilters:
         at = np.linspace(self.height, self.height + 8, 4001)
         spread = (1 - threshold**2) ** 0.5
         both = sum(normal.pdf(x) * (1 - normal.cdf((self.height - threshold * x) / spread)) for x in at) * (at[1] - at[0])
-        codes = int(np.ceil((SHARED / both) ** 0.5))
-        random = np.random.default_rng(seed)
-        self.rotation = np.linalg.qr(random.normal(size=(width, width)))[0]
+        self.size = int(np.ceil((SHARED / both) ** 0.5))
         self.half = width // 2
-        self.codes = random.normal(size=(width, codes))
+        self.sets: list[tuple[np.ndarray, np.ndarray]] = []
+        random = np.random.default_rng(seed)
+        one = _unit(random.normal(size=(TRIALS, width)))
+        other = random.normal(size=(TRIALS, width))
+        other -= (one * other).sum(axis=1, keepdims=True) * one
+        # In one dimension nothing is at right angles, and vectors that link are equal.
+        other = threshold * one + spread * _unit(other) if width > 1 else one
+        while len(one) > MISSED * TRIALS:
+            self.sets.append((np.linalg.qr(random.normal(size=(width, width)))[0], random.normal(size=(width, self.size))))
+            last = len(self.sets) - 1
+            apart = [not len(np.intersect1d(a, b, True)) for a, b in zip(self._of_set(one, last), self._of_set(other, last))]
+            one, other = one[apart], other[apart]
 
     def of(self, unit: np.ndarray) -> list[np.ndarray]:
         """For each unit vector, the ascending numbers of all filters it exceeds."""
-        turned = as_wide(unit, len(self.rotation)) @ self.rotation
-        left = turned[:, : self.half] @ self.codes[: self.half]
-        right = turned[:, self.half :] @ self.codes[self.half :]
+        return [np.concatenate(found) for found in zip(*(self._of_set(unit, k) for k in range(len(self.sets))))]
+
+    def _of_set(self, unit: np.ndarray, number: int) -> list[np.ndarray]:
+        rotation, codes = self.sets[number]
+        turned = as_wide(unit, len(rotation)) @ rotation
+        left = turned[:, : self.half] @ codes[: self.half]
+        right = turned[:, self.half :] @ codes[self.half :]
         order = np.argsort(-right, axis=1)
-        size = self.codes.shape[1]
         out = []
         for row in range(len(unit)):
             falling = right[row, order[row]]
             lengths = np.searchsorted(-falling, left[row] - self.height, "right")
-            first = np.repeat(np.arange(size), lengths)
+            first = np.repeat(np.arange(self.size), lengths)
             place = np.arange(len(first)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            out.append(np.sort(first * size + order[row, place]).astype(np.int32))
+            out.append(np.sort((number * self.size + first) * self.size + order[row, place]).astype(np.int32))
         return out
 
     def listed(self, batches):

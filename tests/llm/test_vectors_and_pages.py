@@ -59,6 +59,17 @@ def test_similar_vectors_against_brute_force(spark, monkeypatch, block):
     assert caps.similar_vectors(vectors(spark, rows).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("count", [2_000, 80_000, 5_000_000])
+def test_vectors_at_the_threshold_share_a_filter(count):
+    rand = np.random.default_rng(8)
+    one, other = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in rand.normal(size=(2, 600, 64)))
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other = 0.9 * one + (1 - 0.9**2) ** 0.5 * other / np.linalg.norm(other, axis=1, keepdims=True)
+    filters = caps.CapFilters(64, count, 0.9, 7)
+    shared = [bool(set(a) & set(b)) for a, b in zip(filters.of(one), filters.of(other))]
+    assert np.mean(shared) >= 0.97
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(10, 90)] + [(5, 5), (3, 200), (200, 3)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
