@@ -27,11 +27,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without passages that occur earlier; untouched texts stay as they are."""
+    """The documents without passages that occur earlier; untouched texts stay as they are.
+
+    Documents without an id have no place in that order and stay whole."""
     found = repeats.without_repeats(docs, carry=docs.columns)
     text = F.when(F.col("n_removed") > 0, F.col("text")).otherwise(F.col("row.text"))
     changed = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
-    return found.select(*(changed.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns))
+    kept = found.select(*(changed.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns))
+    return kept.unionByName(docs.where("doc_id is null"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

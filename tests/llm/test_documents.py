@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from placeweave.llm import byte_pairs, licences, ngram_join, packing, quality, repeats, word_pieces
 
 SCHEMA = "doc_id long, text string, id string, component string, key int, n_words string, row string"
@@ -208,6 +209,15 @@ def test_both_bsd_licences_in_one_text(spark):
     assert found == {1: both[1:], 2: both[:1], 3: both, 4: both}
 
 
+def test_documents_without_id_stay_whole_among_repeats(spark):
+    passage = " ".join(f"w{k}" for k in range(80))
+    rows = [(1, passage, len(passage)), (2, passage, len(passage)), (None, passage, len(passage)), (None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    found = [tuple(r) for r in corpus_pipeline.remove_repeated_passages(spark, docs, "").collect()]
+    assert len(found) == 4 and rows[0] in found and rows[1] not in found
+    assert [r for r in found if r[0] is None and r[1]] == [rows[2]] and rows[3] in found
+
+
 def test_empty_tables(spark):
     none = table(spark, [(1, "x")]).limit(0)
     files = os.environ["TOKENIZER_DIR"]
