@@ -28,18 +28,20 @@ from pyspark.sql import functions as F
 from placeweave.llm.blocks import in_block_pairs
 from placeweave.llm.components import connected_components
 from placeweave.llm.sketches import (
-    ROW_CELLS,
     SKETCH_SCHEMA,
+    cells_for,
     count_levels,
     may_repeat,
     merged_sketch,
     repeated_bits,
     row_cells,
     sketch_batches,
+    text_bytes,
 )
 from placeweave.llm.storage import WorkTables
 from placeweave.llm.words import mixed, shingle_set
 
+#: Most cells, of a byte each, in the sketch that orders shingles by how common they are.
 FREQUENCY_CELLS = 1 << 25
 GROUPS = 256
 LEAF = 32
@@ -66,11 +68,12 @@ def linked_documents(
     """
     work = WorkTables(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
-    counted = texts.select("text").mapInArrow(_frequency_sketch(shingle_words), SKETCH_SCHEMA)
+    cells = cells_for(text_bytes(texts) // 48, FREQUENCY_CELLS)
+    counted = texts.select("text").mapInArrow(_frequency_sketch(shingle_words, cells), SKETCH_SCHEMA)
     sets = work.store(
         "sets",
         texts.mapInArrow(
-            _set_rows(shingle_words, threshold, merged_sketch(counted, FREQUENCY_CELLS, count_levels)),
+            _set_rows(shingle_words, threshold, merged_sketch(counted, cells, count_levels)),
             "id long, size long, set_a long, set_b long, point binary, keys array<long>",
         ),
     )
@@ -99,7 +102,8 @@ def linked_documents(
 def _sets_to_compare(sets: DataFrame) -> DataFrame:
     """``key, set_a``: the sets that share each key, for one key of those that the
     same sets share."""
-    repeated = merged_sketch(sets.select("keys").mapInArrow(_key_sketch, SKETCH_SCHEMA), 2 * ROW_CELLS, repeated_bits)
+    cells = cells_for(sets.agg(F.sum(F.size("keys").cast("long"))).first()[0] or 0)
+    repeated = merged_sketch(sets.select("keys").mapInArrow(_key_sketch(cells), SKETCH_SCHEMA), 2 * cells, repeated_bits)
     keys = sets.select("set_a", "keys").mapInArrow(_repeated_keys(repeated), "set_a long, key long")
     mixed_set = F.xxhash64("set_a")
     lists = (
@@ -116,15 +120,15 @@ def _sets_to_compare(sets: DataFrame) -> DataFrame:
     return keys.join(lists, "key").select("key", "set_a").distinct()
 
 
-def _cells(shingles: np.ndarray) -> np.ndarray:
-    return shingles >> np.uint64(64 - FREQUENCY_CELLS.bit_length() + 1)
+def _cells(shingles: np.ndarray, cells: int) -> np.ndarray:
+    return shingles >> np.uint64(64 - cells.bit_length() + 1)
 
 
-def _frequency_sketch(shingle_words: int):
+def _frequency_sketch(shingle_words: int, cells: int):
     def sketch(batches):
         return sketch_batches(
-            (_cells(shingle_set(text, shingle_words)) for b in batches for text in b.column(0).to_pylist()),
-            FREQUENCY_CELLS,
+            (_cells(shingle_set(text, shingle_words), cells) for b in batches for text in b.column(0).to_pylist()),
+            cells,
         )
 
     return sketch
@@ -140,7 +144,7 @@ def _set_rows(shingle_words: int, threshold: Fraction, frequency: np.ndarray):
             for ident, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found = shingle_set(text, shingle_words)
                 size = len(found)
-                levels = frequency[_cells(found)]
+                levels = frequency[_cells(found, len(frequency))]
                 rarest = np.argsort(levels, kind="stable")[: size - _ceil(threshold * size) + 1]
                 keys.append(found[rarest[levels[rarest] > 0]].view(np.int64))
                 points.append(_packed(_group_counts(found)))
@@ -157,9 +161,12 @@ def _set_rows(shingle_words: int, threshold: Fraction, frequency: np.ndarray):
     return set_rows
 
 
-def _key_sketch(batches):
-    keys = (batch.column(0).flatten().to_numpy().view(np.uint64) for batch in batches)
-    return sketch_batches((np.concatenate(row_cells(some)) for some in keys), 2 * ROW_CELLS)
+def _key_sketch(cells: int):
+    def sketch(batches):
+        keys = (batch.column(0).flatten().to_numpy().view(np.uint64) for batch in batches)
+        return sketch_batches((np.concatenate(row_cells(some, cells)) for some in keys), 2 * cells)
+
+    return sketch
 
 
 def _repeated_keys(repeated: np.ndarray):

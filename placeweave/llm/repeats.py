@@ -18,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.llm.sketches import ROW_CELLS, SKETCH_SCHEMA, may_repeat, merged_sketch, repeated_bits, row_cells, sketch_batches
+from placeweave.llm.sketches import SKETCH_SCHEMA, cells_for, may_repeat, merged_sketch, repeated_bits, row_cells, sketch_batches, text_bytes
 from placeweave.llm.words import run_hashes, word_hashes
 
 _SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
+#: Text for each run that the sketch counts: about six words of six bytes.
+_BYTES_PER_RUN = 36
 
 
 def without_repeats(
@@ -41,7 +43,8 @@ def without_repeats(
         F.col(text_col).cast("string").alias("text"),
         F.struct(*(F.col(c) for c in carry or [id_col])).alias("row"),
     )
-    repeated = merged_sketch(texts.select("text").mapInArrow(_sketch(window), SKETCH_SCHEMA), 2 * ROW_CELLS, repeated_bits)
+    cells = cells_for(text_bytes(texts) // _BYTES_PER_RUN)
+    repeated = merged_sketch(texts.select("text").mapInArrow(_sketch(window, cells), SKETCH_SCHEMA), 2 * cells, repeated_bits)
     places = texts.select("id", "text").mapInArrow(_repeated_windows(window, repeated), "a long, b long, id long, start int")
     earliest = places.groupBy("a", "b").agg(F.min(F.struct("id", "start")).alias("place"))
     originals = earliest.groupBy("place.id").agg(F.collect_list("place.start").alias("originals"))
@@ -70,8 +73,8 @@ def _representatives(words: np.ndarray, window: int) -> tuple[np.ndarray, np.nda
     return runs, _sliding(runs, window - window // 2 + 1, np.minimum)
 
 
-def _sketch(window: int):
-    def cells(batches):
+def _sketch(window: int, cells: int):
+    def places(batches):
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 words = _words(text)
@@ -79,9 +82,9 @@ def _sketch(window: int):
                     runs, least = _representatives(word_hashes(words), window)
                     edge = np.zeros(window - window // 2, np.uint64)
                     chosen = runs == _sliding(np.concatenate([edge, least, edge]), len(edge) + 1, np.maximum)
-                    yield np.concatenate(row_cells(runs[chosen]))
+                    yield np.concatenate(row_cells(runs[chosen], cells))
 
-    return lambda batches: sketch_batches(cells(batches), 2 * ROW_CELLS)
+    return lambda batches: sketch_batches(places(batches), 2 * cells)
 
 
 def _suspects(words: list[bytes], window: int, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,10 @@
 
 A sketch has ``width`` cells, cut into slices.  A task sends only the cells it
 has touched, so the merge moves no empty cells, and each slice is summed as it
-streams in.  Merged slices are of fixed total size, whatever the input.
+streams in.  The number of cells follows from the number of hashes counted, up
+to a bound that keeps the merged sketch in memory.  Beyond it cells are shared
+more often, which lets more hashes through to the exact step behind the sketch
+and changes no result.
 """
 
 from __future__ import annotations
@@ -12,17 +15,28 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from placeweave.llm.words import mixed
 
 SKETCH_SCHEMA = "slice int, gaps binary"
 SLICES = 4096
-#: Cells in each of the two rows that tell repeated hashes from single ones.
-ROW_CELLS = 1 << 27
+#: Bounds of the number of cells in a row: whole bytes in every slice, and 32 MB as a bitmap.
+LEAST_CELLS, MOST_CELLS = 8 * SLICES, 1 << 28
 _SECOND_ROW = np.uint64(0xC2B2AE3D27D4EB4F)
 _FLUSH = 4_000_000
 
 
+def cells_for(hashes: int, most: int = MOST_CELLS) -> int:
+    """Cells of a row that counts so many hashes: a power of two, four cells or more for each."""
+    return min(most, max(LEAST_CELLS, 1 << (4 * hashes - 1).bit_length()))
+
+
+def text_bytes(texts: DataFrame) -> int:
+    """Total length of the column ``text``, from which the number of words can be judged."""
+    return texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+
+
 def sketch_batches(cells: Iterator[np.ndarray], width: int) -> Iterator[pa.RecordBatch]:
     """Rows of the partition's sketch for a stream of cell-number arrays."""
     waiting, size = [], 0
@@ -97,13 +111,13 @@ def merged_sketch(partials: DataFrame, width: int, summary: Callable[[np.ndarray
     return out
 
 
-def row_cells(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash's cell in each of the two rows of a ``2 * ROW_CELLS`` sketch."""
-    shift = np.uint64(64 - ROW_CELLS.bit_length() + 1)
-    return hashes >> shift, (mixed(hashes * _SECOND_ROW) >> shift) + np.uint64(ROW_CELLS)
+def row_cells(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash's cell in each of the two rows of a sketch of ``2 * cells``."""
+    shift = np.uint64(64 - cells.bit_length() + 1)
+    return hashes >> shift, (mixed(hashes * _SECOND_ROW) >> shift) + np.uint64(cells)
 
 
 def may_repeat(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each hash was counted twice or more in both rows; never wrong on a repeated one."""
-    first, second = (cells.astype(np.int64) for cells in row_cells(hashes))
+    first, second = (cells.astype(np.int64) for cells in row_cells(hashes, 4 * len(bitmap)))
     return (bitmap[first >> 3] >> (first & 7).astype(np.uint8)) & (bitmap[second >> 3] >> (second & 7).astype(np.uint8)) & 1 == 1
