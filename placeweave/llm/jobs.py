@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeweave.llm import byte_pairs, caps, licences, main_text, ngram_join, packing, quality, repeats, top_scores, word_pieces
+from placeweave.llm import byte_pairs, caps, language, licences, main_text, ngram_join, packing, quality, repeats, top_scores, word_pieces
 from placeweave.session import table_path
 
 
@@ -89,3 +89,13 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document states."""
     return licences.licence_scan(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learnt from three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    held_out = lambda ident: F.crc32(F.col(ident).cast("string")) % 4 == 2
+    model = language.learn_languages(docs.where(~held_out("doc_id")))
+    return language.predicted_languages(docs, model).select(
+        F.col("id").alias("doc_id"), held_out("id").alias("held_out"), F.col("language").alias("lang_pred"), "score"
+    )
