@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeweave.llm import byte_pairs, caps, language, licences, main_text, ngram_join, packing, quality, repeats, top_scores, word_pieces
+from placeweave.llm import byte_pairs, caps, collocations, language, licences, main_text, ngram_join, packing, quality, repeats, top_scores, word_pieces
 from placeweave.session import table_path
 
 
@@ -99,3 +99,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.predicted_languages(docs, model).select(
         F.col("id").alias("doc_id"), held_out("id").alias("held_out"), F.col("language").alias("lang_pred"), "score"
     )
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, folder, "documents")).withColumnRenamed("group", "lang")
