@@ -5,10 +5,13 @@ import itertools
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from support import data_dir
 
 from placeweave.operators import clustering as cl
 from placeweave.operators import encoding as enc
+from placeweave.operators import scaling
 from placeweave.operators import similarity as sim
+from placeweave.plans import matched_pairs
 
 POI_SCHEMA = "poi_id long, categories array<string>"
 
@@ -51,12 +54,16 @@ def test_word2vec_equal_sets_equal_vectors(spark):
     assert got[4] == [0.0] * 10
 
 
-def test_classical_mds_reproduces_distances():
+def centred(d):
+    """Doubly centred squared and plain distances, in a basis without the constant vector."""
+    n = len(d)
+    basis = np.linalg.qr(np.hstack([np.ones((n, 1)), np.eye(n)[:, 1:]]))[0][:, 1:]
+    return -0.5 * basis.T @ d**2 @ basis, -0.5 * basis.T @ d @ basis
+
+
+def test_euclidean_distances_need_no_constant():
     d = np.array([[0.0, 0.5, 1.0], [0.5, 0.0, 1.0], [1.0, 1.0, 0.0]])
-    coords, _, c = enc.classical_mds(d, dim=2, add_constant=True)
-    assert c == pytest.approx(0.0, abs=1e-9)
-    for i, j in itertools.combinations(range(3), 2):
-        assert np.linalg.norm(coords[i] - coords[j]) == pytest.approx(d[i, j], abs=1e-9)
+    assert scaling.additive_constant(*centred(d)) == 0.0
 
 
 def test_additive_constant_makes_distances_euclidean():
@@ -65,16 +72,14 @@ def test_additive_constant_makes_distances_euclidean():
     d = rng.uniform(0.1, 1.0, (n, n))
     d = (d + d.T) / 2
     np.fill_diagonal(d, 0.0)
-    c = enc.additive_constant(d)
-    shifted = d + c * (1 - np.eye(n))
-    j = np.eye(n) - 1.0 / n
-    eig = np.linalg.eigvalsh(-0.5 * j @ (shifted**2) @ j)
-    assert eig.min() > -1e-8
+    c = scaling.additive_constant(*centred(d))
+    smallest = lambda c: np.linalg.eigvalsh(centred(d + c * (1 - np.eye(n)))[0]).min()
+    assert c > 0 and smallest(c) > -1e-8 and smallest(0.99 * c) < -1e-6
 
 
 def test_mds_encode_places_equal_sets_together(spark):
     df = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "b"]), (3, ["c"]), (4, ["a"]), (5, [])], POI_SCHEMA)
-    got = {r.poi_id: r.features for r in enc.mds_encode(df, dim=2, landmarks=3).collect()}
+    got = {r.poi_id: r.features for r in enc.mds_encode(df, dim=2).collect()}
     assert len(got) == 5
     assert got[1] == got[2]
     assert all(len(v) == 2 and all(np.isfinite(v)) for v in got.values())
@@ -175,11 +180,31 @@ def test_mds_encode_equals_classical_mds(spark, copies):
             a, b = set(sets[i]), set(sets[j])
             d[i, j] = 1 - len(a & b) / len(a | b)
     want = brute_classical_mds(d)
-    got = {r.poi_id: np.array(r.features) for r in enc.mds_encode(df, dim=2, landmarks=16).collect()}
+    got = {r.poi_id: np.array(r.features) for r in enc.mds_encode(df, dim=2).collect()}
     for i, j in itertools.combinations(range(n), 2):
         assert np.linalg.norm(got[i] - got[j]) == pytest.approx(np.linalg.norm(want[i] - want[j]), abs=1e-6)
 
 
+def test_many_items_are_scaled_within_one_percent(spark):
+    """Far more items than the subspace has vectors, with shared sets, repeats and both directions."""
+    rand = np.random.default_rng(5)
+    n = 400
+    group = rand.integers(0, 9, n)
+    d = np.ones((n, n))
+    rows = []
+    for i, j in itertools.combinations(range(n), 2):
+        if group[i] == group[j] and rand.random() < 0.5 or rand.random() < 0.02:
+            d[i, j] = d[j, i] = rand.random()
+            rows += [(j, i, float(d[i, j]))] if (i + j) % 2 else [(i, j, float(d[i, j])), (j, i, float(d[i, j]) + 0.1)]
+    np.fill_diagonal(d, 0.0)
+    want = brute_classical_mds(d)
+    table = spark.createDataFrame(rows, "src long, dst long, distance double")
+    got = {r.poi_id: r.features for r in enc.mds_from_distances(table).collect()}
+    apart = lambda x: np.linalg.norm(x[:, None] - x[None], axis=-1)
+    have, want = apart(np.array([got[k] for k in range(n)])), apart(want)
+    assert np.abs(have - want).max() <= 0.01 * want.max()
+
+
 def test_compare_clusterings_laws(spark):
     import os
 
@@ -190,3 +215,49 @@ def test_compare_clusterings_laws(spark):
     for r in report:
         assert 0 <= r.purity <= 1 and 0 <= r.nmi <= 1 + 1e-12 and 0 <= r.ri <= 1
         assert r.f_score is None or 0 <= r.f_score <= 1
+
+
+def test_line_clusters_equal_the_best_partition(spark):
+    rand = np.random.default_rng(8)
+    values = np.concatenate([rand.normal(0, 1, 6), rand.normal(9, 0.1, 4), [9.0, 9.0 * (1 + 1e-12), 40.0]])
+    points = spark.createDataFrame([(i, float(v), 1 + i % 3) for i, v in enumerate(values)], "key long, v double, m int")
+    weights = 1 + np.arange(len(values)) % 3
+    order = np.argsort(values)
+
+    def deviations(groups):
+        return sum(np.sum(weights[g] * (values[g] - np.average(values[g], weights=weights[g])) ** 2) for g in groups)
+
+    for k in (1, 2, 3, 5):
+        best = min(deviations(np.split(order, cuts)) for cuts in itertools.combinations(range(1, len(values)), k - 1))
+        found = {r.key: r.cluster_id for r in cl.line_clusters(points, k).collect()}
+        assert found[10] == found[11] and set(found.values()) == set(range(k))
+        assert deviations([np.array([i for i in found if found[i] == c]) for c in range(k)]) == pytest.approx(best)
+        assert [found[i] for i in order] == sorted(found.values())
+
+
+def test_pic_ignores_direction_and_repeats(spark):
+    rows = [(i, j, 0.9) for g in range(3) for i, j in itertools.combinations(range(10 * g, 10 * g + 3 + 2 * g), 2)]
+    noisy = rows + [(b, a, s) for a, b, s in rows[::2]] + [(a, b, s / 2) for a, b, s in rows[::3]] + [(0, 0, 1.0)]
+    groups = []
+    for table in (rows, noisy):
+        found = cl.pic_from_similarity(spark.createDataFrame(table, "src long, dst long, similarity double"), k=3).collect()
+        groups.append({r.poi_id: r.cluster_id for r in found})
+    assert groups[0] == groups[1] and {frozenset(i // 10 for i in groups[0] if groups[0][i] == c) for c in range(3)} == {frozenset([g]) for g in range(3)}
+
+
+def test_pairs_of_an_outside_tool(spark):
+    """Every POI is clustered and placed; equal values along the iteration share a cluster."""
+    folder = data_dir("sf0.001")
+    pairs = spark.read.parquet(f"{folder}/poi_similarity.parquet").where("src <> dst")
+    ids = {r[0] for r in pairs.select("src").union(pairs.select("dst")).distinct().collect()}
+    clusters = matched_pairs.pic_from_similarity(spark, folder).collect()
+    assert {r.poi_id for r in clusters} == ids and len(clusters) == len(ids) and {r.cluster_id for r in clusters} <= set(range(10))
+    d = np.ones((len(ids), len(ids))) - np.eye(len(ids))
+    at = {p: n for n, p in enumerate(sorted(ids))}
+    for r in pairs.collect():
+        i, j = at[r.src], at[r.dst]
+        d[i, j] = d[j, i] = min(d[i, j], 1 - r.similarity)
+    want = brute_classical_mds(d)
+    got = {r.poi_id: r.features for r in matched_pairs.mds_from_distances(spark, folder).collect()}
+    apart = lambda x: np.linalg.norm(x[:, None] - x[None], axis=-1)
+    assert np.abs(apart(np.array([got[p] for p in sorted(ids)])) - apart(want)).max() <= 0.01 * apart(want).max()
