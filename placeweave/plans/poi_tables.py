@@ -74,6 +74,11 @@ def poi_enrich(spark: SparkSession, folder: str) -> DataFrame:
     return ops.poi_enrich(poi_categories(spark, folder), review_profiles(spark, folder))
 
 
+def poi_lookup_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates attached to the POIs that have reviews."""
+    return ops.poi_lookup_join(poi_coordinates(spark, folder), poi_enrich(spark, folder))
+
+
 def build_pois_table(spark: SparkSession, folder: str, path: str, enrich: str | bool = "auto") -> DataFrame:
     """Build the POI table from the raw graphs, write it to ``path``
     (replacing earlier output) and return it read back."""
@@ -224,3 +229,7 @@ BBOX_FILTER_SQL = f"""
 SELECT * FROM ({BUILD_POIS_SQL})
 WHERE lon BETWEEN {BOX['lon_min']} AND {BOX['lon_max']} AND lat BETWEEN {BOX['lat_min']} AND {BOX['lat_max']}
 """
+
+POI_LOOKUP_JOIN_SQL = f"""
+SELECT poi_id, c.lon, c.lat, e.categories, e.review FROM ({POI_COORDINATES_SQL}) c JOIN ({POI_ENRICH_SQL}) e USING (poi_id)
+"""

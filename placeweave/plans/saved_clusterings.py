@@ -77,6 +77,16 @@ def clustering_report(spark: SparkSession, folder: str, legacy: bool = False) ->
     return ev.report(_cells(spark, folder), RUN, legacy=legacy)
 
 
+def clustering_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every two saved runs group their common POIs alike."""
+    return ev.agreement(load_cluster_runs(spark, folder))
+
+
+def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """How common each category is in each cluster, compared with the whole run."""
+    return ev.category_profiles(load_cluster_runs(spark, folder), RUN, F.col("categories.categories"))
+
+
 def metrics_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clustering report as one CSV file and read it back."""
     path = job_path(spark, folder, "metrics_csv")
@@ -341,3 +351,31 @@ CLUSTERS_NTRIPLES_EXPORT_SQL = f"""
 SELECT run_name, cluster_id, '<' || subject || '> <' || predicate || '> \"' || {_ESCAPED} || '\" .' AS line
 FROM ({CLUSTERS_TO_TRIPLES_SQL})
 """
+
+CLUSTERING_AGREEMENT_SQL = """
+WITH p AS (
+    SELECT a.run_name AS run_a, b.run_name AS run_b, a.cluster_id AS x, b.cluster_id AS y
+    FROM cluster_runs a JOIN cluster_runs b ON a.poi_id = b.poi_id AND a.run_name < b.run_name),
+c AS (SELECT run_a, run_b, x, y, count(*)::DOUBLE AS n FROM p GROUP BY ALL),
+t AS (
+    SELECT *, sum(n) OVER (PARTITION BY run_a, run_b, x) AS a, sum(n) OVER (PARTITION BY run_a, run_b, y) AS b,
+           sum(n) OVER (PARTITION BY run_a, run_b) AS total FROM c),
+s AS (
+    SELECT run_a, run_b, any_value(total) AS total, sum(n * (n - 1)) AS both_, sum(n * (a - 1)) AS in_a, sum(n * (b - 1)) AS in_b,
+           sum(n / total * ln(total * n / (a * b))) AS mi, -sum(n / total * ln(a / total)) - sum(n / total * ln(b / total)) AS h
+    FROM t GROUP BY run_a, run_b)
+SELECT run_a, run_b, total::BIGINT AS n_pois,
+       CASE WHEN total > 1 THEN 1 + (2 * both_ - in_a - in_b) / (total * (total - 1)) END AS rand_index,
+       CASE WHEN h = 0 THEN 1.0 ELSE mi / (h / 2) END AS nmi
+FROM s
+"""
+
+CLUSTER_PROFILES_SQL = """
+WITH p AS (SELECT run_name, cluster_id, list_distinct(categories.categories) AS names FROM cluster_runs),
+n AS (
+    SELECT run_name, cluster_id, category, count(*) AS n_pois
+    FROM (SELECT run_name, cluster_id, unnest(names) AS category FROM p) WHERE category IS NOT NULL GROUP BY ALL)
+SELECT n.*, n_pois / size AS share, n_pois / size / (sum(n_pois) OVER (PARTITION BY run_name, category) / total) AS lift
+FROM n JOIN (SELECT run_name, cluster_id, count(*) AS size FROM p GROUP BY ALL) USING (run_name, cluster_id)
+JOIN (SELECT run_name, count(*) AS total FROM p GROUP BY ALL) USING (run_name)
+"""

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from support import data_dir
 
+from placeweave.operators import cluster_models
 from placeweave.operators import clustering as cl
 from placeweave.operators import encoding as enc
 from placeweave.operators import scaling
@@ -261,3 +262,32 @@ def test_pairs_of_an_outside_tool(spark):
     got = {r.poi_id: r.features for r in matched_pairs.mds_from_distances(spark, folder).collect()}
     apart = lambda x: np.linalg.norm(x[:, None] - x[None], axis=-1)
     assert np.abs(apart(np.array([got[p] for p in sorted(ids)])) - apart(want)).max() <= 0.01 * apart(want).max()
+
+
+def test_cluster_counts_equal_brute_force(spark):
+    """Cost and silhouette from all pairs of POIs; one best number."""
+    rand = np.random.default_rng(3)
+    kinds = [["a", "b"], ["c"], ["d", "e", "f"], []]
+    sets = [sorted({*kinds[i % 4], *(["x"] if rand.random() < 0.3 else [])}) for i in range(40)]
+    pois = spark.createDataFrame([(i, s) for i, s in enumerate(sets)], POI_SCHEMA)
+    scores, assigned = cluster_models.compare_cluster_counts(pois)
+    scores = {r.k: r for r in scores.collect()}
+    groups = {}
+    for r in assigned.collect():
+        groups.setdefault(r.k, {})[r.poi_id] = r.cluster_id
+    distinct = len(set(map(tuple, sets)))
+    assert sorted(scores) == sorted(groups) == list(range(2, distinct + 1)) and sum(r.best for r in scores.values()) == 1
+    names = sorted({n for s in sets for n in s})
+    x = np.array([[float(n in s) for n in names] for s in sets])
+    square = ((x[:, None] - x[None]) ** 2).sum(-1)
+    for k, r in scores.items():
+        own = np.array([groups[k][i] for i in range(40)])
+        widths = []
+        for i in range(40):
+            means = {c: square[i, (own == c) & (np.arange(40) != i)].mean() if ((own == c) & (np.arange(40) != i)).any() else None for c in set(own)}
+            a, b = means.pop(own[i]), min(v for v in means.values())
+            widths.append(0.0 if a is None or a == b == 0 else (b - a) / max(a, b))
+        assert r.silhouette == pytest.approx(np.mean(widths), abs=1e-9)
+        assert r.cost == pytest.approx(sum(((x[own == c] - x[own == c].mean(0)) ** 2).sum() for c in set(own)), abs=1e-9)
+        assert r.n_clusters == len(set(own))
+    assert max(scores.values(), key=lambda r: (r.silhouette, -r.k)).best
