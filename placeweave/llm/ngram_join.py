@@ -31,6 +31,7 @@ from placeweave.llm.sketches import (
     SKETCH_SCHEMA,
     cells_for,
     count_levels,
+    level_of,
     may_repeat,
     merged_sketch,
     repeated_bits,
@@ -41,7 +42,7 @@ from placeweave.llm.sketches import (
 from placeweave.llm.storage import WorkTables
 from placeweave.llm.words import mixed, shingle_set
 
-#: Most cells, of a byte each, in the sketch that orders shingles by how common they are.
+#: Most cells, of half a byte each, in the sketch that orders shingles by how common they are.
 FREQUENCY_CELLS = 1 << 26
 GROUPS = 256
 LEAF = 32
@@ -144,7 +145,7 @@ def _set_rows(shingle_words: int, threshold: Fraction, frequency: np.ndarray):
             for ident, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found = shingle_set(text, shingle_words)
                 size = len(found)
-                levels = frequency[_cells(found, len(frequency))]
+                levels = level_of(frequency, _cells(found, 2 * len(frequency)))
                 rarest = np.argsort(levels, kind="stable")[: size - _ceil(threshold * size) + 1]
                 keys.append(found[rarest[levels[rarest] > 0]].view(np.int64))
                 points.append(_packed(_group_counts(found)))

@@ -80,8 +80,15 @@ def repeated_bits(counts: np.ndarray) -> np.ndarray:
 
 
 def count_levels(counts: np.ndarray) -> np.ndarray:
-    """One byte per cell: eight levels for each doubling of its count, 0 for a count of one or none."""
-    return np.round(8 * np.log2(np.maximum(counts, 1))).astype(np.uint8)
+    """Half a byte per cell: three levels for two doublings of its count up to about a thousand, 0 for a count of one or none."""
+    levels = np.minimum(15, np.round(1.5 * np.log2(np.maximum(counts, 1)))).astype(np.uint8)
+    return levels[::2] | levels[1::2] << 4
+
+
+def level_of(levels: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """The levels of some cells."""
+    cells = cells.astype(np.int64)
+    return (levels[cells >> 1] >> (4 * (cells & 1)).astype(np.uint8)) & 15
 
 
 def merged_sketch(partials: DataFrame, width: int, summary: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
