@@ -136,6 +136,16 @@ def clusters_json_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def cluster_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each run as text with one JSON object per POI, which any number of tasks
+    can write and read, and read it back."""
+    path = job_path(spark, folder, "cluster_document_lines")
+    docs.write_cluster_documents(load_cluster_runs(spark, folder), path, RUN, layout="lines")
+    # An empty run name has no folder name of its own and comes back as null.
+    lines = docs.read_cluster_documents(spark, path, layout="lines").withColumn("run_name", F.coalesce("run_name", F.lit("")))
+    return lines.select("run_name", "position", "cluster_id", "size", "poi_id", "coordinate", "categories", "review")
+
+
 def clusters_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export every run as CSV (one folder per run) and read it back."""
     path = job_path(spark, folder, "cluster_csv")
@@ -379,3 +389,10 @@ SELECT n.*, n_pois / size AS share, n_pois / size / (sum(n_pois) OVER (PARTITION
 FROM n JOIN (SELECT run_name, cluster_id, count(*) AS size FROM p GROUP BY ALL) USING (run_name, cluster_id)
 JOIN (SELECT run_name, count(*) AS total FROM p GROUP BY ALL) USING (run_name)
 """
+
+CLUSTER_DOCUMENT_LINES_SQL = """
+SELECT run_name, CAST(position AS INTEGER) AS position, cluster_id, size, poi_id, coordinate, categories, review
+FROM cluster_runs JOIN (
+    SELECT run_name, cluster_id, count(*) AS size, row_number() OVER (PARTITION BY run_name ORDER BY count(*), cluster_id) AS position
+    FROM cluster_runs GROUP BY run_name, cluster_id) USING (run_name, cluster_id)
+"""
