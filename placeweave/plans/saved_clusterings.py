@@ -29,6 +29,11 @@ def load_cluster_runs(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "cluster_runs"))
 
 
+def _named(read_back: DataFrame) -> DataFrame:
+    """An empty run name has no folder name of its own and is read back as null."""
+    return read_back.withColumn("run_name", F.coalesce("run_name", F.lit("")))
+
+
 def _cells(spark: SparkSession, folder: str) -> DataFrame:
     runs = load_cluster_runs(spark, folder)
     return ev.contingency(runs, RUN, categories=F.col("categories.categories"))
@@ -131,7 +136,7 @@ def clusters_json_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents, then read them back as one row per POI."""
     path = job_path(spark, folder, "clusters_json_scan")
     docs.write_cluster_documents(load_cluster_runs(spark, folder), path, RUN)
-    return docs.read_cluster_documents(spark, path).select(
+    return _named(docs.read_cluster_documents(spark, path)).select(
         "run_name", "cluster_id", "poi_id", "coordinate", "categories", "review"
     )
 
@@ -141,8 +146,7 @@ def cluster_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     can write and read, and read it back."""
     path = job_path(spark, folder, "cluster_document_lines")
     docs.write_cluster_documents(load_cluster_runs(spark, folder), path, RUN, layout="lines")
-    # An empty run name has no folder name of its own and comes back as null.
-    lines = docs.read_cluster_documents(spark, path, layout="lines").withColumn("run_name", F.coalesce("run_name", F.lit("")))
+    lines = _named(docs.read_cluster_documents(spark, path, layout="lines"))
     return lines.select("run_name", "position", "cluster_id", "size", "poi_id", "coordinate", "categories", "review")
 
 

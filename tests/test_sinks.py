@@ -1,6 +1,7 @@
 """Clustering documents, CSV exports and metrics files round-trip."""
 
 from pyspark.sql import functions as F
+from support import data_dir
 
 from placeweave.operators import evaluation as ev
 from placeweave.sources import clusters as docs
@@ -147,3 +148,13 @@ def test_results_of_two_inputs_do_not_disturb_each_other(spark, tmp_path):
         ("clusters_ntriples_export", 1): 2, ("clusters_ntriples_export", 2): 4,
         ("metrics_csv_sink", 1): 1, ("metrics_csv_sink", 2): 1,
     }
+
+
+def test_an_empty_run_name_survives(spark, tmp_path):
+    from placeweave.plans import saved_clusterings
+
+    runs = spark.read.parquet(f"{data_dir('sf0.001')}/cluster_runs.parquet").where("poi_id % 7 = 0")
+    runs.withColumn("run_name", F.when(F.col("run_name") == "pic", "").otherwise(F.col("run_name"))).write.parquet(f"{tmp_path}/cluster_runs.parquet")
+    for job in (saved_clusterings.clusters_json_scan, saved_clusterings.cluster_document_lines):
+        found = {r.run_name for r in job(spark, str(tmp_path)).select("run_name").distinct().collect()}
+        assert found == {"", "onehot_kmeans", "word2vec_kmeans", "mds_kmeans"}
