@@ -38,12 +38,13 @@ def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of N-Triples text files under ``path`` (a file or folder).
+    """Raw lines of N-Triples text files under ``path`` (a file, or a folder
+    with its subfolders).
 
     ``file_name`` is the file's path; text sources carry no line numbers, so
     ``line_no`` is NULL.
     """
-    return spark.read.text(path).select(
+    return spark.read.option("recursiveFileLookup", "true").text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.lit(None).cast("long").alias("line_no"),
         F.col("value").alias("line"),

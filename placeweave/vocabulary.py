@@ -34,27 +34,14 @@ class Vocabulary:
     osm_amenity: str = "http://osm.example/wiki/Key:amenity"
     # Visit graph.
     visit_prefix: str = "http://data.mobility.example/visit/"
-    visit_field_prefix: str = "http://data.mobility.example/def#"
+    visit_lat: str = "http://data.mobility.example/def#lat"
+    visit_lon: str = "http://data.mobility.example/def#lon"
+    visit_start: str = "http://data.mobility.example/def#start"
+    visit_end: str = "http://data.mobility.example/def#end"
     # Clustering export.
     export_poi_prefix: str = "http://clustering.poi.example/poi/"
     export_categories: str = "http://clustering.poi.example/hasCategories"
     export_coordinate: str = "http://clustering.poi.example/hasCoordinate/"
 
-    @property
-    def visit_lat(self) -> str:
-        return self.visit_field_prefix + "lat"
-
-    @property
-    def visit_lon(self) -> str:
-        return self.visit_field_prefix + "lon"
-
-    @property
-    def visit_start(self) -> str:
-        return self.visit_field_prefix + "start"
-
-    @property
-    def visit_end(self) -> str:
-        return self.visit_field_prefix + "end"
-
 
 DEFAULT = Vocabulary()

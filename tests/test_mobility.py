@@ -95,7 +95,7 @@ def test_consecutive_pairs_cross_day_boundaries(spark):
 
 def test_visits_from_triples_rules(spark):
     p = V.visit_prefix
-    f = V.visit_field_prefix
+    f = V.visit_lat.removesuffix("lat")
     xsd = "http://www.w3.org/2001/XMLSchema#"
 
     def visit(key, lat="48.2", lon="16.3", start="2026-04-01T10:00:00", end="2026-04-01T10:30:00"):
