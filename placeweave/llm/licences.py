@@ -7,6 +7,8 @@ its rules in a row.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,26 @@ _THING = (
     "(?:app|application|article|code|content|data|dataset|document|documentation|extension|file|font|library|material|module|package|page|plugin"
     "|program|project|repository|script|site|software|source|text|tool|website|work)s?"
 )
+#: Line ends and blank lines between a heading and what follows.
+_GAP = "(?: [¶↵]){0,5}"
+_SUBJECT = rf"(?:(?:all|my|our|the|these|this) (?:{_THING} )+|(?!(?:neither|none|nothing|that|what|which|who) )(?:the )?{_WORD} )(?:is|are) "
 _LEAD = (
-    rf"(?:(?:all|my|our|the|these|this) (?:{_THING} )+(?:is|are) |it is )?(?:dual |hereby |made )?(?:available|distributed|licensed|provided|published|released) "
-    "under (?:an? |the )?(?:terms (?:and conditions )?of (?:an? |the )?)?"
+    rf"(?:(?:{_SUBJECT})?(?:also |dual |dually |hereby |made )?(?:available|distributed|licensed|provided|published|released) "
+    "under (?:an? |the )?(?:terms (?:and conditions )?of (?:an? |the )?)?(?:(?:both|either) (?:of )?(?:the )?)?"
+    rf"|spdx license identifier |licen[cs]e{_GAP} (?:the )?)"
 )
+#: Another licence named first, as in "either of A or B".
+_FIRST = rf"(?:(?:{_WORD} ){{1,10}}?(?:and|or) (?:an? |the )?)?"
+#: How every notice begins, up to the name of the licence.
+_HEAD = rf"(?:{_LEAD}{_FIRST}|{_SUBJECT}(?={_WORD}(?: {_WORD}){{0,7}}? licensed\b))"
 _TAIL = (
-    "(?: licen[cs]e)?(?: the license)?(?: or (?:at your option )?(?:any )?later(?: version)?)?"
+    "(?: only| licensed)?(?: licen[cs]e){0,3}(?: the license)?(?: or (?:at your option )?(?:any )?later(?: version)?)?"
     "(?: (?:as )?found in the license file(?: in the root directory of this source tree)?)?"
+    rf"(?: https?(?: {_WORD}){{1,12}}?)?"
+    rf"(?: (?:and|or)(?: {_WORD}){{1,12}}?)?"
+    "(?: at your option)?"
+    rf"(?: (?:please )?(?:read|refer to|see)(?: {_WORD}){{1,12}}?)?"
+    rf"(?: copyright(?: {_WORD}){{1,12}}?)?"
 )
 _GNU = {
     "gpl": ("GPL", "(?:general public license|gpl)", ("2", "3")),
@@ -67,7 +82,7 @@ def _named() -> dict[str, tuple[str, str]]:
 
 
 def _sentences() -> dict[str, str]:
-    found = {f"{key}-notice": f"{_LEAD}{name}{_TAIL}" for key, (_, name) in _named().items()}
+    found = {f"{key}-notice": f"{_HEAD}{name}{_TAIL}" for key, (_, name) in _named().items()}
     found["apache-notice"] += "(?: you may not use this (?:file|software|work) except in compliance with the license)?"
     for key, (_, name, versions) in _GNU.items():
         for v in versions:
@@ -120,19 +135,31 @@ _BREAK = r"(?<=[.!?])(?<!\b[vV]\.)\s+|\n[^\p{L}\p{N}\n]*(?=\n)"
 #: It may also end at a line break before a capital letter, unless a licence sentence goes on there.
 _LINE = r"\n(?=[^\p{L}\n]*\p{Lu})"
 
+#: A tag with licence identifiers is a sentence of its own.
+_TAG = r"SPDX-License-Identifier:[^\n]*"
+
+
+def _any_of(patterns: Iterable[str]) -> str:
+    """One pattern for all, which tries the common beginning of notices once."""
+    notices = [p.removeprefix(_HEAD) for p in patterns if p.startswith(_HEAD)]
+    others = [p for p in patterns if not p.startswith(_HEAD)]
+    return "|".join([*others, f"{_HEAD}(?:{'|'.join(notices)})"] if notices else others)
+
 
 def sentence_ids(text: Column, sentences: dict[str, str] = SENTENCES) -> Column:
-    """Identifiers of the licence sentences of a text, in order."""
-    marked = F.regexp_replace(F.regexp_replace(text, _BREAK, " ¶ "), _LINE, " ↵ ")
+    """Identifiers of the licence sentences of a text, in order; a sentence that
+    names two licences has one for each."""
+    tagged = F.replace(F.regexp_replace(text, _TAG, "\n\n$0\n\n"), F.lit("©"), F.lit(" copyright "))
+    marked = F.regexp_replace(F.regexp_replace(tagged, _BREAK, " ¶ "), _LINE, " ↵ ")
     plain = F.concat(F.lit("¶ "), F.regexp_replace(F.lower(marked), r"[^\p{L}\p{N}¶↵]+", " "), F.lit(" ¶"))
-    known = "|".join(sentences.values()).replace(" ", "(?: ↵)* ")
+    known = _any_of(sentences.values()).replace(" ", "(?: ↵)* ")
     found = F.regexp_extract_all(plain, F.lit(rf"[¶↵] +(?:(?:\d+|[a-h]|[ivx]+) )?({known})(?= +[¶↵])"), F.lit(1))
 
     def named(sentence: Column) -> Column:
         joined = F.regexp_replace(sentence, " ↵", "")
-        return F.coalesce(*(F.when(joined.rlike(f"^(?:{pattern})$"), F.lit(name)) for name, pattern in sentences.items()))
+        return F.array_compact(F.array(*(F.when(joined.rlike(f"^(?:{pattern})$"), F.lit(name)) for name, pattern in sentences.items())))
 
-    return F.transform(found, named)
+    return F.flatten(F.transform(found, named))
 
 
 def _joined(rule: list[str]) -> str:

@@ -195,6 +195,43 @@ def test_licence_texts_as_they_are_wrapped(spark, end):
     assert found == dict(enumerate(texts.values()))
 
 
+@pytest.mark.parametrize("start,end", [("", ""), ("# Tool\n\nIt parses text.\n\n", "\n\nThanks to everyone."), ("It parses text. ", "\nMore text")])
+def test_everyday_licence_notices(spark, start, end):
+    texts = {
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details": ["MIT"],
+        "Licensed under the MIT license (http://www.opensource.org/licenses/mit-license.php)": ["MIT"],
+        "Distributed under the [Apache 2.0 License](https://www.apache.org/licenses/LICENSE-2.0). See `LICENSE` for more.": ["Apache-2.0"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["MIT", "Apache-2.0"],
+        "Requests is released under the ISC License.": ["ISC"],
+        "React is MIT licensed.": ["MIT"],
+        "License: BSD-3-Clause": ["BSD-3-Clause"],
+        "This is not licensed under the MIT License.": [],
+        "What is licensed under the MIT License?": [],
+        "React is not MIT licensed.": [],
+        "She studied at MIT.": [],
+        "The license of MIT courses differs from the GPL version 3.": [],
+        "We compare the MIT License with the Apache License, Version 2.0.": [],
+    }
+    found = {r["id"]: r["licences"] for r in licences.licence_scan(table(spark, [(k, start + t + end) for k, t in enumerate(texts)])).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
+def test_licence_tags_and_headings(spark):
+    texts = {
+        "// SPDX-License-Identifier: MIT\nimport os": ["MIT"],
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */\nint x;": ["GPL-2.0"],
+        "x = 1  # SPDX-License-Identifier: Apache-2.0 OR MIT\ny = 2": ["MIT", "Apache-2.0"],
+        "## License\n\nMIT\n": ["MIT"],
+        "License\n-------\n\nMIT © Jane Doe\n\nMore": ["MIT"],
+        "## License\n[MIT](LICENSE)": ["MIT"],
+        "## License\n\nAsk us first.\n\nMIT\n": [],
+        "## Universities\n\nMIT\n": [],
+    }
+    found = {r["id"]: r["licences"] for r in licences.licence_scan(table(spark, list(enumerate(texts)))).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
 def test_both_bsd_licences_in_one_text(spark):
     two = (
         "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n"
