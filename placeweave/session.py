@@ -15,6 +15,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.placeweave.outputDir"
@@ -109,3 +110,15 @@ def cut_lineage(df):
     lost executor does not replay the whole plan."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def keep_partitioned(df, *keys: str):
+    """``df`` in executor memory (spilling to disk), partitioned by ``keys``, for
+    loops that read it many times.
+
+    The number of tasks is fixed to that of a shuffle, since adaptive execution
+    would otherwise keep a compact table in very few of them.  Grouping by
+    ``keys`` then needs no shuffle.  A lost block is worked out again.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *keys).persist(StorageLevel.MEMORY_AND_DISK)
