@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from placeweave.operators import mobility as mob
+from placeweave.operators import place_pairs
 from placeweave.vocabulary import DEFAULT as V
 
 A = (48.20, 16.37)
@@ -169,3 +170,31 @@ def test_stay_point_counts_without_pairs_equal_pair_counts(spark):
     want = sorted(tuple(r) for r in mob.stay_points(mob.visit_pairs(df), min_count=1).collect())
     got = sorted(tuple(r) for r in mob.stay_point_counts(df, min_count=1).collect())
     assert got == want
+
+
+def test_long_histories_are_counted_without_listing_visit_pairs(spark):
+    # One user alternates between two places 150,000 times: 1.1e10 visit pairs each way.
+    n = 150_000
+    start = F.timestamp_seconds(F.col("id") * 1000)
+    place = lambda a, b: F.when(F.col("id") % 2 == 0, a).otherwise(b)
+    visits = spark.range(2 * n).select(
+        F.concat(F.lit("u/"), "id").alias("visit_id"), F.lit("u").alias("user_key"),
+        place(A[0], B[0]).alias("lat"), place(A[1], B[1]).alias("lon"),
+        start.alias("start_ts"), F.timestamp_seconds(F.col("id") * 1000 + 600).alias("end_ts"),
+    )
+    points = mob.stay_points(mob.visit_pair_counts(visits)).collect()
+    assert {(r.lat1, r.lat2, r.n_pairs) for r in points} == {(A[0], B[0], n * (n + 1) // 2), (B[0], A[0], n * (n - 1) // 2)}
+
+
+def test_counts_equal_listed_pairs_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(place_pairs, "BLOCK", 3)
+    rng = random.Random(5)
+    places = [(48.2 + rng.randrange(8) / 250, lon) for lon in (16.37, 16.38, 179.999, -179.999) for _ in range(6)]
+    rows = []
+    for _ in range(400):
+        start = at(0, 0) + dt.timedelta(minutes=10 * rng.randrange(120))
+        rows.append((rng.choice("abc"), rng.choice(places), start, start + dt.timedelta(minutes=10 * rng.randrange(1, 9))))
+    visits = visits_df(spark, rows)
+    listed = mob.stay_points(mob.visit_pairs(visits))
+    assert listed.count() > 50
+    assert sorted(map(tuple, mob.stay_points(mob.visit_pair_counts(visits)).collect())) == sorted(map(tuple, listed.collect()))
