@@ -198,3 +198,16 @@ def test_counts_equal_listed_pairs_over_several_blocks(spark, monkeypatch):
     listed = mob.stay_points(mob.visit_pairs(visits))
     assert listed.count() > 50
     assert sorted(map(tuple, mob.stay_points(mob.visit_pair_counts(visits)).collect())) == sorted(map(tuple, listed.collect()))
+
+
+def test_a_ranking_takes_few_place_pairs_from_each_two_blocks(spark, monkeypatch):
+    monkeypatch.setattr(place_pairs, "BLOCK", 12)
+    rng = random.Random(6)
+    places = [(48.2 + k / 10_000, 16.37) for k in range(24)]
+    starts = [at(0, 0) + dt.timedelta(minutes=10 * rng.randrange(120)) for _ in range(400)]
+    visits = visits_df(spark, [(rng.choice("abc"), rng.choice(places), start, start + dt.timedelta(minutes=10)) for start in starts])
+    pairs = mob.visit_pair_counts(visits).cache()
+    highest = mob.visit_pair_counts(visits, most=2).cache()
+    assert highest.count() < pairs.count() / 2
+    want, found = (mob.top_stay_points(mob.stay_points(p, 1), 2).collect() for p in (pairs, highest))
+    assert found == want and len(want) == 2
