@@ -211,3 +211,27 @@ def test_a_ranking_takes_few_place_pairs_from_each_two_blocks(spark, monkeypatch
     assert highest.count() < pairs.count() / 2
     want, found = (mob.top_stay_points(mob.stay_points(p, 1), 2).collect() for p in (pairs, highest))
     assert found == want and len(want) == 2
+
+
+def test_counts_equal_listed_pairs_with_own_and_shared_places(spark, monkeypatch):
+    monkeypatch.setattr(place_pairs, "BLOCK", 9)
+    rng = random.Random(7)
+    town = [(48.2 + k / 400, 16.37 + k % 3 / 200) for k in range(20)]
+    own = {"a": town[:12], "b": town[8:16], "c": town[15:]}
+    rows = []
+    for _ in range(400):
+        user, start = rng.choice("abc"), at(0, 0) + dt.timedelta(minutes=10 * rng.randrange(120))
+        rows.append((user, rng.choice(own[user]), start, start + dt.timedelta(minutes=10)))
+    visits = visits_df(spark, rows)
+    listed = mob.stay_points(mob.visit_pairs(visits))
+    assert listed.count() > 50
+    assert sorted(map(tuple, mob.stay_points(mob.visit_pair_counts(visits, min_count=2)).collect())) == sorted(map(tuple, listed.collect()))
+
+
+def test_users_with_few_places_need_one_block_in_a_town_with_many(spark, monkeypatch):
+    monkeypatch.setattr(place_pairs, "BLOCK", 3)
+    rows = [("busy", 48.2 + k / 50, 16.37) for k in range(12)] + [(f"u{k}", 48.2 + at / 50, 16.37) for k in range(12) for at in (k, (k + 5) % 12)]
+    blocks = place_pairs._blocks(spark.createDataFrame(rows, "user_key string, lat double, lon double"), 1500 / 6_372_800)
+    found = dict(blocks.groupBy("user_key").agg(F.count_distinct("cube", "part")).collect())
+    assert found.pop("busy") == 12 and set(found.values()) == {1}
+    assert blocks.where("shared").count() == len(rows)
