@@ -235,3 +235,22 @@ def test_users_with_few_places_need_one_block_in_a_town_with_many(spark, monkeyp
     found = dict(blocks.groupBy("user_key").agg(F.count_distinct("cube", "part")).collect())
     assert found.pop("busy") == 12 and set(found.values()) == {1}
     assert blocks.where("shared").count() == len(rows)
+
+
+def test_stay_points_meet_their_centres_without_a_shuffle(spark):
+    k = F.col("id")
+    points = spark.range(1_000_000).select(
+        *((k % 1000 / 1e4 + start).alias(c) for c, start in (("lat1", 48), ("lon1", 16), ("lat2", 48.01), ("lon2", 16))),
+        (48 + k % 1000 / 1e4).alias("lat"), (16 + k % 1000 / 1e4).alias("lon"),
+    )
+    clustered = spark.sql("select 1 cluster_id, 7L poi_id, 4.0 review, struct(16.0D longitude, 48.0D latitude) coordinate, struct(array('Cafe') categories) categories")
+    for found in (mob.stay_point_clusters(points, clustered), mob.site_verdicts(points, clustered, "Cafe")):
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_centres_are_rounded_half_up_on_their_decimal_form(spark):
+    values = [48.2005, 48.2015, -0.0005, -0.0004, 0.0, 1.0005, 48.20049999999, 48.2005000001, 16.3735, 1e12 + 0.0625, 179.9995]
+    values += [k / 2e4 for k in range(-400, 400)]
+    points = spark.createDataFrame([(x, -x) for x in values], "lat double, lon double")
+    rows = mob.rounded_centres(points).select("r_lat", "r_lon", F.round("lat", 3), F.round("lon", 3)).collect()
+    assert all(str(r[0] + 0.0) == str(r[2] + 0.0) and str(r[1] + 0.0) == str(r[3] + 0.0) for r in rows)
